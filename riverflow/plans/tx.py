@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riverflow import schema as S
 from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors, priority_combine
-from riverflow.operators.grid import bin_means, grid_from_bins
+from riverflow.operators.segments import segment_levels
 from riverflow.operators.masks import mask_intervals
 from riverflow.operators.series import (interpolate_linear, precip_increment, rolling_mean_full,
                                         season_cumsum)
@@ -46,43 +46,20 @@ def readings_with_setup(lines: DataFrame, files: DataFrame, setup: DataFrame) ->
     return attach_setup(ingest_readings(lines, files), sensor_heights(setup))
 
 
-def segment_rank(files: DataFrame) -> DataFrame:
-    """Per file its ``priority``; the combine ranks segments by (priority, valid_from)."""
-    return files.select("file_id", "priority")
-
-
-def level1_from_setup_readings(rs: DataFrame, files: DataFrame, step: int,
-                               corrected: bool = True, legacy_mode2: bool = False,
-                               variables: list[str] | None = None) -> DataFrame:
-    """Level 1 from readings already joined to their setup rows.
-
-    Segments are (station, file, setup period); each is binned at ``step`` minutes
-    with its empty bins kept as NULL rows, then every variable takes the value of the
-    segment with the lowest (priority, valid_from) that has one.
-    """
-    variables = variables or LEVEL1_VARIABLES
-    d = corrected_readings(rs, legacy_mode2) if corrected else rs
-    d = to_utc(d)
-    d = d.join(segment_rank(files), "file_id")
-    keys = ["station_id", "file_id", "setup_id", "priority", "valid_from"]
-    means = bin_means(d, keys, variables, step)
-    grid = grid_from_bins(means, keys, step)
-    empty = grid.select("station_id", "time", "priority", "valid_from",
-                        *[F.lit(None).cast("double").alias(v) for v in variables])
-    rows = means.select("station_id", "time", "priority", "valid_from", *variables).unionByName(empty)
-    rank = F.struct(F.col("priority"),
-                    F.coalesce(F.col("valid_from"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")))
-    return priority_combine(rows, ["station_id", "time"], variables, rank)
-
-
 def level1(lines: DataFrame, files: DataFrame, setup: DataFrame, step: int = 60,
            legacy_mode2: bool = False) -> DataFrame:
     """Corrected, gridded, priority-combined level-1 series (one row per station and time)."""
     rs = readings_with_setup(lines, files, setup)
-    out = level1_from_setup_readings(rs, files, step, True, legacy_mode2)
+    out = segment_levels(rs, files, [step], LEVEL1_VARIABLES, True, legacy_mode2)
     return out.select("station_id", "time", *LEVEL1_VARIABLES)
 
 
+def level1_steps(lines: DataFrame, files: DataFrame, setup: DataFrame, steps: list[int]) -> DataFrame:
+    """Level 1 at several steps, keyed by (resolution, station_id, time), from one parse."""
+    rs = readings_with_setup(lines, files, setup)
+    return segment_levels(rs, files, steps, LEVEL1_VARIABLES)
+
+
 def station_has_third_sensor(files: DataFrame) -> DataFrame:
     """Per station: does any of its files carry a third pressure sensor?"""
     lists3 = (F.array_contains(F.col("columns"), "p_wtr_3")
@@ -90,11 +67,15 @@ def station_has_third_sensor(files: DataFrame) -> DataFrame:
     return files.groupBy("station_id").agg(F.bool_or(lists3).alias("has_p3"))
 
 
-def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame) -> DataFrame:
-    """Flags, rain per step, linear level corrections and the smoothed positive air temperature."""
-    keys = ["station_id"]
+def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame,
+                       keys: list[str] | None = None) -> DataFrame:
+    """Flags, rain per step, linear level corrections and the smoothed positive air temperature.
+
+    ``keys`` identify one series (``station_id``, plus ``resolution`` for several steps).
+    """
+    keys = keys or ["station_id"]
     c = F.col
-    d = mask_intervals(l1, flags, [v for v in l1.columns if v not in ("station_id", "time")])
+    d = mask_intervals(l1, flags, [v for v in l1.columns if v not in (*keys, "time")])
     st = stations.select("station_id", "temp_model", "lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3",
                          "air_a", "air_b")
     d = d.join(st, "station_id", "left")
@@ -111,8 +92,10 @@ def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame) ->
     return d.drop("lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3", "air_a", "air_b")
 
 
-def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 3600.0) -> DataFrame:
+def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 3600.0,
+                       keys: list[str] | None = None) -> DataFrame:
     """Discharge per sensor and combined, uncertainty, model fallback and seasonal volume."""
+    keys = keys or ["station_id"]
     c = F.col
     d = l2.join(station_has_third_sensor(files), "station_id", "left")
     has3 = F.coalesce(c("has_p3"), F.lit(False))
@@ -128,7 +111,7 @@ def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 36
                  F.when(model, F.coalesce(c("q_wtr_comb"), c("q_wtr_mod_all"))).alias("q_wtr_ext"))
     d = d.select("*", F.when(model, hydro.extended_uncertainty(c("q_wtr_comb_unc"), c("q_wtr_ext")))
                        .alias("q_wtr_ext_unc"))
-    cum = season_cumsum(c("q_wtr_ext"), c("q_wtr_ext_unc"), ["station_id"], step_seconds=step_seconds)
+    cum = season_cumsum(c("q_wtr_ext"), c("q_wtr_ext_unc"), keys, step_seconds=step_seconds)
     d = d.select("*", F.when(model, cum["cum"]).alias("q_wtr_ext_cum"),
                  F.when(model, cum["cum_unc"]).alias("q_wtr_ext_cum_unc"))
     return d.drop("has_p3")

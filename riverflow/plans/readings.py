@@ -355,3 +355,173 @@ def station_battery_health(spark: SparkSession, folder: str, limit: float = S.BA
     return j.select("station_id", F.col("_m.time").alias("last_time"), F.col("_m.batt_v").alias("last_batt_v"),
                     n.alias("n_steps"), low.alias("n_low"),
                     F.when(n > 0, low / n).alias("low_share"))
+
+
+# ---- reference SQL (DuckDB dialect), stated independently of the Spark plans ----------------
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_NUM = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _value_sql(v: str) -> str:
+    raw = f"trim(fields[list_position(cols, '{v}')], {_WS})"
+    return (f"CASE WHEN list_position(cols, '{v}') IS NOT NULL AND regexp_full_match({raw}, {_NUM}) "
+            f"AND NOT list_contains(nd_text, {raw}) "
+            f"AND NOT coalesce(list_contains(nd_num, TRY_CAST({raw} AS DOUBLE)), false) "
+            f"THEN TRY_CAST({raw} AS DOUBLE) END AS {v}")
+
+
+LINE_CLASSES_SQL = f"""
+WITH f AS (
+  SELECT file_id, lower(file_format) AS fmt, skiprows, columns, columns_new,
+         last_good_data_line - skiprows AS cap,
+         list_transform(nodata, lambda x: trim(x, {_WS})) AS nd_text,
+         list_filter(list_transform(nodata, lambda x: CASE WHEN regexp_full_match(trim(x, {_WS}), {_NUM})
+                                                     THEN TRY_CAST(trim(x, {_WS}) AS DOUBLE) END),
+                     lambda x: x IS NOT NULL) AS nd_num
+  FROM logger_files),
+k AS (
+  SELECT l.station_id, l.file_id, l.line_no, l.line, f.* EXCLUDE (file_id),
+         split_part(l.line, '#', 1) AS content,
+         CASE WHEN l.line_no <= f.skiprows THEN 'header'
+              WHEN trim(split_part(l.line, '#', 1), {_WS}) = '' AND contains(l.line, '#') THEN 'comment'
+              WHEN trim(split_part(l.line, '#', 1), {_WS}) = '' THEN 'blank'
+              ELSE 'data' END AS kind0
+  FROM logger_lines l JOIN f USING (file_id)),
+o AS (
+  SELECT *, sum(CASE WHEN kind0 = 'data' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ord
+  FROM k),
+s AS (
+  SELECT *, CASE WHEN kind0 = 'data' AND cap IS NOT NULL AND ord > cap THEN 'capped' ELSE kind0 END AS kind1,
+         string_split(content, CASE fmt WHEN 'tx' THEN ',' WHEN 'csv' THEN ';' ELSE '       ' END) AS fields
+  FROM o),
+c AS (
+  SELECT *, CASE WHEN columns_new IS NOT NULL AND len(fields) = len(columns_new) THEN columns_new
+                 WHEN len(fields) <= len(columns) THEN columns END AS cols,
+         CASE WHEN columns_new IS NOT NULL AND len(fields) = len(columns_new) THEN 'new'
+              WHEN len(fields) <= len(columns) THEN 'old' END AS layout
+  FROM s),
+t AS (
+  SELECT *, coalesce(
+      try_strptime(trim(fields[1], {_WS}), '%Y-%m-%d %H:%M:%S'),
+      try_strptime(trim(fields[1], {_WS}), '%Y-%m-%dT%H:%M:%S'),
+      CASE WHEN regexp_full_match(trim(fields[1], {_WS}), '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]')
+           THEN try_strptime(left(trim(fields[1], {_WS}), 19), '%Y/%m/%d %H:%M:%S') END) AS time
+  FROM c)
+SELECT *, CASE WHEN kind1 <> 'data' THEN kind1 WHEN cols IS NULL OR time IS NULL THEN 'rejected'
+               ELSE 'data' END AS kind
+FROM t
+"""
+
+LEVEL0_SQL = ("WITH lc AS (" + LINE_CLASSES_SQL + ")\nSELECT station_id, file_id, line_no, time, "
+              + ", ".join(_value_sql(v) for v in S.READING_VARIABLES) + " FROM lc WHERE kind = 'data'")
+
+LINE_OUTCOMES_SQL = ("WITH lc AS (" + LINE_CLASSES_SQL + ")\nSELECT file_id, "
+                     + ", ".join(f"count(*) FILTER (WHERE kind = '{k}') AS n_{k}"
+                                 for k in ["header", "comment", "blank", "capped", "rejected", "data"])
+                     + " FROM lc GROUP BY file_id")
+
+_SETUP_JOIN = """
+  JOIN (SELECT *,
+          dh_bolt_1 - dh_diver_1 - dh_0 AS h_dvr_1,
+          CASE WHEN dh_bolt_2 IS NULL AND dh_diver_2 IS NULL THEN dh_bolt_3 - dh_diver_3 - dh_0
+               ELSE dh_bolt_2 - dh_diver_2 - dh_0 END AS h_dvr_2,
+          dh_bolt_3 - dh_diver_3 - dh_0 AS h_dvr_3
+        FROM sensor_setup) s
+    ON s.file_id = r.file_id AND (s.valid_from IS NULL OR s.valid_from <= r.time)
+   AND (s.valid_to IS NULL OR r.time < s.valid_to)"""
+
+NULL_SENTINELS_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT file_id, line_no, "
+                      + ", ".join(f"CASE WHEN {c} <> 0 THEN {c} END AS {c}"
+                                  for c in ["p_wtr_1", "p_wtr_2", "p_wtr_3", "p_air_baro"]) + " FROM r")
+
+SETUP_OF_READINGS_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT r.file_id, r.line_no, r.time, s.setup_id FROM r"
+                         + _SETUP_JOIN)
+
+UTC_TIMES_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT r.file_id, r.line_no, r.time, "
+                 "r.time + to_hours(s.utc_offset) AS time_utc FROM r" + _SETUP_JOIN)
+
+OFFSET_PRESSURES_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT r.file_id, r.line_no, "
+                        + ", ".join(f"CASE WHEN r.p_wtr_{n} <> 0 THEN r.p_wtr_{n} + s.p_offset_{n} END AS p_wtr_{n}_cor"
+                                    for n in S.SENSORS)
+                        + ", CASE WHEN r.p_air_baro <> 0 THEN r.p_air_baro + s.p_offset_a END AS p_air_baro_cor FROM r"
+                        + _SETUP_JOIN)
+
+CURRENT_PRESSURES_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT r.file_id, r.line_no, "
+                         + ", ".join(f"CASE WHEN s.pls_m_{n} = 'current' THEN 125 * (r.p_wtr_{n} - s.current_offset_{n}) - 500 "
+                                     f"ELSE r.p_wtr_{n} END AS p_{n}" for n in S.SENSORS) + " FROM r" + _SETUP_JOIN)
+
+GAUGE_LEVELS_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT r.file_id, r.line_no, "
+                    + ", ".join(f"CASE WHEN s.pls_m_{n} = 'pressure' AND r.p_wtr_{n} <> 0 "
+                                f"THEN s.h_dvr_{n} + (r.p_wtr_{n} + s.p_offset_{n}) / 98.2 END AS h_{n}"
+                                for n in S.SENSORS) + " FROM r" + _SETUP_JOIN)
+
+
+def _mode_level_sql(n: int) -> str:
+    p = f"CASE WHEN s.pls_m_{n} = 'current' THEN 125 * (r.p_wtr_{n} - s.current_offset_{n}) - 500 ELSE r.p_wtr_{n} END"
+    cor = (f"CASE WHEN s.pls_m_{n} IN ('current', 'pressure') AND ({p}) <> 0 AND ({p}) + s.p_offset_{n} <> 1450.0 "
+           f"THEN ({p}) + s.p_offset_{n} END")
+    h = (f"CASE WHEN s.pls_m_{n} IN ('current', 'pressure') THEN s.h_dvr_{n} + ({cor}) / 98.2 "
+         f"WHEN s.pls_m_{n} = 'centimeter' THEN r.p_wtr_{n} / 100 WHEN s.pls_m_{n} = 'meter' THEN r.p_wtr_{n} END")
+    if n == 1:
+        h = f"CASE WHEN s.h_offset_1 IS NOT NULL THEN ({h}) + s.h_offset_1 ELSE ({h}) END"
+    return f"{p} AS p_wtr_{n}, {cor} AS p_wtr_{n}_cor, {h} AS h_wtr_{n}"
+
+
+SENSOR_LEVELS_SQL = ("WITH r AS (" + LEVEL0_SQL + "),\nm AS (SELECT r.file_id, r.line_no, "
+                     + ", ".join(_mode_level_sql(n) for n in S.SENSORS) + " FROM r" + _SETUP_JOIN + ")\n"
+                     "SELECT file_id, line_no, p_wtr_1, p_wtr_2, p_wtr_3, p_wtr_1_cor, p_wtr_2_cor, p_wtr_3_cor, "
+                     "h_wtr_1, h_wtr_2, h_wtr_3 FROM m")
+
+BATTERY_SUMMARY_SQL = ("WITH r AS (" + LEVEL0_SQL + ")\nSELECT station_id, count(*) AS n_batt, "
+                       "count(*) FILTER (WHERE batt_v < 11.5) AS n_low, min(batt_v) AS min_batt_v "
+                       "FROM r WHERE batt_v IS NOT NULL GROUP BY station_id")
+
+REPEATED_AND_LATE_SQL = ("WITH r AS (" + LEVEL0_SQL + "),\n"
+                         "w AS (SELECT file_id, line_no, time, max(time) OVER (PARTITION BY file_id ORDER BY line_no "
+                         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM r)\n"
+                         "SELECT file_id, count(*) AS n_rows, count(*) - count(DISTINCT time) AS n_dup_times, "
+                         "count(*) FILTER (WHERE time < prev_max) AS n_late, "
+                         "coalesce(max(floor(epoch(prev_max - time) / 60)) FILTER (WHERE time < prev_max), 0)::BIGINT "
+                         "AS max_lag_minutes FROM w GROUP BY file_id")
+
+STUCK_SENSOR_SQL = ("WITH r AS (" + LEVEL0_SQL + "),\n"
+                    "g AS (SELECT file_id, line_no, p_wtr_1, CASE WHEN p_wtr_1 IS NOT NULL AND "
+                    "lag(p_wtr_1) OVER (PARTITION BY file_id ORDER BY line_no) = p_wtr_1 THEN 0 ELSE 1 END AS brk FROM r),\n"
+                    "i AS (SELECT *, sum(brk) OVER (PARTITION BY file_id ORDER BY line_no "
+                    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM g),\n"
+                    "n AS (SELECT *, count(*) OVER (PARTITION BY file_id, island) AS run_len FROM i)\n"
+                    "SELECT file_id, line_no, run_len, CASE WHEN p_wtr_1 IS NOT NULL AND run_len >= 5 THEN NULL "
+                    "ELSE p_wtr_1 END AS p_wtr_1_m FROM n")
+
+SENSOR_HEIGHTS_SQL = """
+SELECT setup_id, dh_bolt_1 - dh_diver_1 - dh_0 AS h_dvr_1,
+       CASE WHEN dh_bolt_2 IS NULL AND dh_diver_2 IS NULL THEN dh_bolt_3 - dh_diver_3 - dh_0
+            ELSE dh_bolt_2 - dh_diver_2 - dh_0 END AS h_dvr_2,
+       dh_bolt_3 - dh_diver_3 - dh_0 AS h_dvr_3
+FROM sensor_setup
+"""
+
+_UTC_READINGS = ("WITH r AS (" + LEVEL0_SQL + "),\nu AS (SELECT r.* EXCLUDE (time), r.time + to_hours(s.utc_offset) AS time, "
+                 "s.setup_id, s.valid_from FROM r" + _SETUP_JOIN + ")")
+
+FILE_BIN_MEANS_SQL = (_UTC_READINGS + ",\nm AS (SELECT station_id, file_id, time_bucket(INTERVAL 60 MINUTE, time) AS time, "
+                      + ", ".join(f"avg({v}) AS {v}" for v in BIN_VARIABLES) + " FROM u GROUP BY ALL),\n"
+                      "b AS (SELECT station_id, file_id, min(time) AS lo, max(time) AS hi FROM m GROUP BY 1, 2),\n"
+                      "g AS (SELECT station_id, file_id, unnest(generate_series(lo, hi, INTERVAL 60 MINUTE)) AS time FROM b)\n"
+                      "SELECT g.station_id, g.file_id, g.time, " + ", ".join(f"m.{v}" for v in BIN_VARIABLES)
+                      + " FROM g LEFT JOIN m USING (file_id, time)")
+
+COMBINED_HOURLY_SQL = (_UTC_READINGS + ",\nm AS (SELECT u.station_id, u.file_id, f.priority, "
+                       "time_bucket(INTERVAL 60 MINUTE, time) AS time, "
+                       + ", ".join(f"avg({v}) AS {v}" for v in BIN_VARIABLES)
+                       + " FROM u JOIN logger_files f USING (file_id) GROUP BY ALL)\n"
+                       "SELECT station_id, time, "
+                       + ", ".join(f"arg_min({v}, priority) FILTER (WHERE {v} IS NOT NULL) AS {v}" for v in BIN_VARIABLES)
+                       + " FROM m GROUP BY station_id, time")
+
+LAST_BATTERY_SQL = (_UTC_READINGS + ",\nb AS (SELECT station_id, max(time) AS last_time FROM u WHERE batt_v IS NOT NULL GROUP BY 1)\n"
+                    "SELECT s.station_id, b.last_time, (SELECT max(batt_v) FROM u WHERE u.station_id = s.station_id "
+                    "AND u.time = b.last_time) AS last_value "
+                    "FROM (SELECT DISTINCT station_id FROM logger_files) s LEFT JOIN b USING (station_id)")

@@ -54,3 +54,21 @@ def row_index(df: DataFrame, keys: list[str], pos: str, out: str = "_rn",
               block: int = DEFAULT_BLOCK) -> DataFrame:
     """1-based row number within keys by ``pos`` (unique within keys), computed blockwise."""
     return running_sum(df.withColumn("_one", F.lit(1)), keys, pos, "_one", out, block).drop("_one")
+
+
+def with_row_blocks(df: DataFrame, keys: list[str], pos: str, rows: int, halo: int,
+                    time_block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Number rows within keys by ``pos`` and cut them into blocks of ``rows`` rows.
+
+    Adds ``_rn`` (1-based row number), ``_rb`` (row block) and ``_halo``.  The last
+    ``halo`` rows of every block are repeated in the next block with ``_halo`` true,
+    so a window looking back up to ``halo`` rows sees exactly the rows the plain
+    window would, while each task holds at most ``rows + halo`` rows.
+    """
+    if halo >= rows:
+        raise ValueError("block must hold more rows than the look-back")
+    d = row_index(df, keys, pos, "_rn", time_block)
+    d = d.withColumn("_rb", F.floor((F.col("_rn") - 1) / F.lit(rows)).cast("long"))
+    tail = (F.col("_rn") - 1) % F.lit(rows) >= F.lit(rows - halo)
+    copies = d.filter(tail).withColumn("_rb", F.col("_rb") + 1).withColumn("_halo", F.lit(True))
+    return d.withColumn("_halo", F.lit(False)).unionByName(copies)

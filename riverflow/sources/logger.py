@@ -67,12 +67,15 @@ def _split_fields(content: Column, fmt: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOCK,
-                   variables: list[str] | None = None) -> DataFrame:
+                   variables: list[str] | None = None,
+                   data_lines_before: DataFrame | None = None) -> DataFrame:
     """Every physical line with its outcome, fields, layout and parsed time.
 
     Adds ``kind`` (see module doc), ``reason`` (for rejected lines), ``content``
     (line cut at ``#``), ``fields`` (ARRAY<STRING>), ``layout`` ('old' / 'new'),
     ``time`` (file-local TIMESTAMP_NTZ) and the file's read plan columns.
+    ``data_lines_before`` (file_id, n_before) gives, for lines that arrive in
+    pieces, how many data lines of each file came before these lines.
     """
     plan = read_plan(files, variables)
     d = lines.join(plan, "file_id")  # one row per file; AQE broadcasts it when small
@@ -90,6 +93,10 @@ def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOC
     capped = running_sum(
         d.filter(has_cap).withColumn("_is_data", (c("kind") == "data").cast("long")),
         ["file_id"], "line_no", "_is_data", "data_ordinal", block).drop("_is_data")
+    if data_lines_before is not None:
+        capped = (capped.join(data_lines_before.select("file_id", "n_before"), "file_id", "left")
+                  .withColumn("data_ordinal", F.col("data_ordinal") + F.coalesce(F.col("n_before"), F.lit(0)))
+                  .drop("n_before"))
     free = d.filter(~has_cap).withColumn("data_ordinal", F.lit(None).cast("long"))
     d = capped.unionByName(free)
 

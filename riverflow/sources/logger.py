@@ -10,19 +10,20 @@ one row of read settings per file.  Each line gets an outcome:
 * ``rejected`` a data line with too many fields or a time that does not parse
 * ``data``     parsed into a reading
 
-Lines never need their whole file in one task: the data-line count used by the
-cap is an exact blockwise running count (see :mod:`riverflow.operators.blocked`),
-and only files that have a cap pay for it.
+Lines never need their whole file in one task: the data-line cap becomes one
+cut-off line number per capped file, found from block counts (see
+:func:`data_line_cutoffs`), so only files that have a cap pay for it and the raw
+lines are never sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.numbers import to_number
 from riverflow.functions.timefmt import parse_time
-from riverflow.operators.blocked import DEFAULT_BLOCK, running_sum
+from riverflow.operators.blocked import DEFAULT_BLOCK
 from riverflow.schema import FORMAT_SEPARATORS, READING_VARIABLES
 
 FILE_SETTINGS = ["file_id", "file_format", "skiprows", "columns", "columns_new", "nodata",
@@ -66,6 +67,55 @@ def _split_fields(content: Column, fmt: Column) -> Column:
     return expr
 
 
+def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` so that each is evaluated exactly once per row.
+
+    A filter on a derived column is normally pushed below the projection that
+    defines it, with the definition copied into the filter; for a chain of
+    parse steps (split, then layout, then time) that evaluates the chain again
+    for every reference.  Columns produced by a one-row ``inline`` generator are
+    opaque to that rewrite, so later filters test the computed values.
+    """
+    packed = F.struct(*[e.alias(k) for k, e in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def line_kind(line: Column, line_no: Column, skiprows: Column) -> tuple[Column, Column]:
+    """(content, kind before the cap): content is the line cut at its first ``#``."""
+    content = F.substring_index(line, "#", 1)
+    empty = _trim(content) == ""
+    kind = (F.when(line_no <= skiprows, F.lit("header"))
+             .when(empty & line.contains("#"), F.lit("comment"))
+             .when(empty, F.lit("blank"))
+             .otherwise(F.lit("data")))
+    return content, kind
+
+
+def data_line_cutoffs(lines: DataFrame, plan: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per file with a data-line cap: ``cut_line``, the line number of its last kept data line.
+
+    Exact without ordering a whole file in one task: data lines are counted per
+    block of ``block`` line numbers (a partial aggregate), the block counts are
+    summed in order on the one-row-per-block table, and only the single block in
+    which the cap falls is ranked line by line.  Files with fewer data lines than
+    their cap get no row (nothing is capped); a cap of zero or less caps all.
+    """
+    c = F.col
+    capped_files = plan.filter(c("data_cap").isNotNull()).select("file_id", "skiprows", "data_cap")
+    d = lines.select("file_id", "line_no", "line").join(capped_files, "file_id")
+    _, kind = line_kind(c("line"), c("line_no"), c("skiprows"))
+    d = d.filter(kind == "data").select("file_id", "line_no", "data_cap",
+                                         F.floor(c("line_no") / F.lit(block)).cast("long").alias("_blk"))
+    counts = d.groupBy("file_id", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.max("data_cap").alias("data_cap"))
+    upto = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_upto", F.sum("_n").over(upto))
+    cross = (counts.filter((c("_upto") - c("_n") < c("data_cap")) & (c("data_cap") <= c("_upto")))
+             .select("file_id", "_blk", (c("data_cap") - (c("_upto") - c("_n"))).alias("_k")))
+    ranked = d.join(cross, ["file_id", "_blk"]).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")))
+    return ranked.filter(c("_rank") == c("_k")).select("file_id", c("line_no").alias("cut_line"))
+
+
 def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOCK,
                    variables: list[str] | None = None,
                    data_lines_before: DataFrame | None = None) -> DataFrame:
@@ -75,45 +125,34 @@ def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOC
     (line cut at ``#``), ``fields`` (ARRAY<STRING>), ``layout`` ('old' / 'new'),
     ``time`` (file-local TIMESTAMP_NTZ) and the file's read plan columns.
     ``data_lines_before`` (file_id, n_before) gives, for lines that arrive in
-    pieces, how many data lines of each file came before these lines.
+    pieces, how many data lines of each file came before these lines; the cap
+    then counts those too.
     """
-    plan = read_plan(files, variables)
-    d = lines.join(plan, "file_id")  # one row per file; AQE broadcasts it when small
     c = F.col
-    content = F.substring_index(c("line"), "#", 1)
-    empty = _trim(content) == ""
-    kind = (F.when(c("line_no") <= c("skiprows"), F.lit("header"))
-             .when(empty & c("line").contains("#"), F.lit("comment"))
-             .when(empty, F.lit("blank"))
-             .otherwise(F.lit("data")))
-    d = d.select("*", content.alias("content"), kind.alias("kind"))
-
-    # The cap counts data lines; only files that set one need the running count.
-    has_cap = c("data_cap").isNotNull()
-    capped = running_sum(
-        d.filter(has_cap).withColumn("_is_data", (c("kind") == "data").cast("long")),
-        ["file_id"], "line_no", "_is_data", "data_ordinal", block).drop("_is_data")
+    plan = read_plan(files, variables)
     if data_lines_before is not None:
-        capped = (capped.join(data_lines_before.select("file_id", "n_before"), "file_id", "left")
-                  .withColumn("data_ordinal", F.col("data_ordinal") + F.coalesce(F.col("n_before"), F.lit(0)))
-                  .drop("n_before"))
-    free = d.filter(~has_cap).withColumn("data_ordinal", F.lit(None).cast("long"))
-    d = capped.unionByName(free)
-
-    is_data = (c("kind") == "data") & ~F.coalesce(c("data_ordinal") > c("data_cap"), F.lit(False))
-    fields = F.when(is_data, _split_fields(c("content"), c("sep")))
-    d = d.select("*", F.when((c("kind") == "data") & ~is_data, F.lit("capped"))
-                       .otherwise(c("kind")).alias("_kind0"), fields.alias("fields")).drop("kind")
+        plan = (plan.join(data_lines_before.select("file_id", "n_before"), "file_id", "left")
+                .withColumn("data_cap", c("data_cap") - F.coalesce(c("n_before"), F.lit(0)))
+                .drop("n_before"))
+    # Both joins are keyed by file and carry one row per file; adaptive execution
+    # broadcasts them while the settings table is small and shuffles otherwise.
+    d = lines.join(plan, "file_id").join(data_line_cutoffs(lines, plan, block), "file_id", "left")
+    content, kind0 = line_kind(c("line"), c("line_no"), c("skiprows"))
+    beyond = c("data_cap").isNotNull() & ((c("data_cap") <= 0) | F.coalesce(c("line_no") > c("cut_line"), F.lit(False)))
+    d = d.select("*", content.alias("content"),
+                 F.when((kind0 == "data") & beyond, F.lit("capped")).otherwise(kind0).alias("_kind0")).drop("cut_line")
+    fields = F.when(c("_kind0") == "data", _split_fields(c("content"), c("sep")))
+    d = d.select("*", fields.alias("fields"))
     n = F.size("fields")
     layout = (F.when(c("fields").isNull(), F.lit(None))
                .when(c("n_new").isNotNull() & (n == c("n_new")), F.lit("new"))
                .when(n <= c("n_old"), F.lit("old")))
-    d = d.select("*", layout.alias("layout"))
-    time = F.when(c("layout").isNotNull(), parse_time(c("fields")[0]))
+    d = evaluate_once(d, {"layout": layout,
+                          "time": F.when(layout.isNotNull(), parse_time(c("fields")[0]))})
     reason = (F.when(c("fields").isNull(), F.lit(None))
                .when(c("layout").isNull(), F.lit("field_count"))
-               .when(time.isNull(), F.lit("time")))
-    d = d.select("*", time.alias("time"), reason.alias("reason"))
+               .when(c("time").isNull(), F.lit("time")))
+    d = d.select("*", reason.alias("reason"))
     return d.select("*", F.when(c("reason").isNotNull(), F.lit("rejected"))
                          .otherwise(c("_kind0")).alias("kind")).drop("_kind0")
 

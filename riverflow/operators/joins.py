@@ -1,0 +1,28 @@
+"""Joins of a large table with a derived table whose size is only known at run time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a derived key table is shipped to every task instead of shuffling
+# the large side; a key table of this many narrow rows stays well under 100 MB.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    ``small`` is counted first (one small job); up to ``row_limit`` rows it is
+    broadcast, so the large side keeps its partitioning and is never shuffled;
+    beyond that the join is left to the planner (a shuffle join).  An empty
+    ``small`` in a left join returns ``big`` with the new columns NULL and no join.
+    """
+    n = small.count()
+    if n == 0 and how == "left":
+        extra = [f for f in small.schema.fields if f.name not in on]
+        return big.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    if n <= row_limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

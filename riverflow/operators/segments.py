@@ -48,6 +48,22 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
     empty = grid.select("*", *[F.lit(None).cast("double").alias(v) for v in variables])
     rows = means.select("resolution", "station_id", "time", "priority", "valid_from", *variables)
     rows = rows.unionByName(empty)
-    rank = F.struct(F.col("priority"),
-                    F.coalesce(F.col("valid_from"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")))
-    return priority_combine(rows, ["resolution", "station_id", "time"], variables, rank)
+    return priority_combine(rows, ["resolution", "station_id", "time"], variables,
+                            segment_rank(F.col("priority"), F.col("valid_from")))
+
+
+# Seconds since 1900-01-01 take 40 bits of the rank (about 34,000 years); the
+# priority shifted by 2**21 takes the bits above, so |priority| < 2**21.
+_RANK_TIME_BITS = 40
+_SECONDS_1900_TO_1970 = 2208988800
+
+
+def segment_rank(priority: Column, valid_from: Column) -> Column:
+    """Order of segments as one BIGINT: by priority, then by period start (open start first).
+
+    A single integer keeps the combine a hash aggregate; a struct rank would make
+    Spark sort every bin.  Period starts before 1900 all rank just after an open start.
+    """
+    secs = F.unix_seconds(valid_from.cast("timestamp")) + F.lit(_SECONDS_1900_TO_1970)
+    start = F.coalesce(F.least(F.greatest(secs, F.lit(1)), F.lit((1 << _RANK_TIME_BITS) - 1)), F.lit(0))
+    return (priority.cast("long") + F.lit(1 << 21)) * F.lit(1 << _RANK_TIME_BITS) + start

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from riverflow.functions.numbers import to_number
 from riverflow.functions.timefmt import parse_time
 from riverflow.operators.blocked import DEFAULT_BLOCK
+from riverflow.operators.joins import join_checked
 from riverflow.schema import FORMAT_SEPARATORS, READING_VARIABLES
 
 FILE_SETTINGS = ["file_id", "file_format", "skiprows", "columns", "columns_new", "nodata",
@@ -134,9 +135,10 @@ def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOC
         plan = (plan.join(data_lines_before.select("file_id", "n_before"), "file_id", "left")
                 .withColumn("data_cap", c("data_cap") - F.coalesce(c("n_before"), F.lit(0)))
                 .drop("n_before"))
-    # Both joins are keyed by file and carry one row per file; adaptive execution
-    # broadcasts them while the settings table is small and shuffles otherwise.
-    d = lines.join(plan, "file_id").join(data_line_cutoffs(lines, plan, block), "file_id", "left")
+    # The settings join is planned from the settings table's size (broadcast while it
+    # is small); the cut-off table is derived, so its size is checked before it is
+    # broadcast.  Either way the raw lines keep their partitioning.
+    d = join_checked(lines.join(plan, "file_id"), data_line_cutoffs(lines, plan, block), ["file_id"], "left")
     content, kind0 = line_kind(c("line"), c("line_no"), c("skiprows"))
     beyond = c("data_cap").isNotNull() & ((c("data_cap") <= 0) | F.coalesce(c("line_no") > c("cut_line"), F.lit(False)))
     d = d.select("*", content.alias("content"),

@@ -231,28 +231,40 @@ def last_battery(spark: SparkSession, folder: str) -> DataFrame:
         "station_id", F.col("_m.time").alias("last_time"), F.col("_m.batt_v").alias("last_value"))
 
 
-def file_overlaps(spark: SparkSession, folder: str, bucket_days: int = 1) -> DataFrame:
+def file_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of files of one station whose UTC time ranges overlap (touching ends count).
 
-    Files only meet other files that share a day bucket of their range, so the join
-    never forms all pairs of a station; ``file_a`` is the file with the lower
-    priority number and wins the overlap.
+    An overlap starts where the later-starting file of the pair starts, a moment the
+    other file's range covers.  So each file is matched, by station and its start
+    day only, against the days covered by the other files' ranges: every
+    overlapping pair is found exactly once and no station ever forms all its pairs.
+    ``file_a`` is the file with the lower priority number and wins the overlap.
     """
     r = readings_utc(spark, folder, ["batt_v"])
     ranges = r.groupBy("station_id", "file_id").agg(F.min("time").alias("t0"), F.max("time").alias("t1"))
     ranges = ranges.join(T.logger_files(spark, folder).select("file_id", "priority"), "file_id")
-    days = ranges.select("*", F.explode(F.sequence(
-        F.to_date("t0"), F.to_date("t1"), F.make_interval(days=F.lit(bucket_days)))).alias("_day"))
-    a = days.select(*[F.col(c).alias(f"a_{c}") for c in days.columns])
-    b = days.select(*[F.col(c).alias(f"b_{c}") for c in days.columns])
-    pairs = a.join(b, (F.col("a_station_id") == F.col("b_station_id")) & (F.col("a__day") == F.col("b__day"))
-                   & (F.col("a_priority") < F.col("b_priority"))
-                   & (F.col("a_t0") <= F.col("b_t1")) & (F.col("b_t0") <= F.col("a_t1")))
-    pairs = pairs.select(F.col("a_station_id").alias("station_id"), F.col("a_file_id").alias("file_a"),
-                         F.col("b_file_id").alias("file_b"), "a_t0", "a_t1", "b_t0", "b_t1").distinct()
+    covered = ranges.select("*", F.explode(F.sequence(F.to_date("t0"), F.to_date("t1"))).alias("_day"))
+    starting = ranges.withColumn("_day", F.to_date("t0"))
+
+    def side(df, p):
+        return df.select(*[F.col(c).alias(f"{p}_{c}") for c in df.columns])
+
+    def pairs(later, earlier, later_is_a):
+        a, b = ("l", "e") if later_is_a else ("e", "l")
+        j = side(later, "l").join(side(earlier, "e"), (F.col("l_station_id") == F.col("e_station_id"))
+                                  & (F.col("l__day") == F.col("e__day")))
+        # Ties in start time go to the branch where the later file is file_b.
+        starts_later = (F.col("l_t0") > F.col("e_t0")) if later_is_a else (F.col("l_t0") >= F.col("e_t0"))
+        j = j.filter(starts_later & (F.col("l_t0") <= F.col("e_t1"))
+                     & (F.col(f"{a}_priority") < F.col(f"{b}_priority")))
+        return j.select(F.col("l_station_id").alias("station_id"), F.col(f"{a}_file_id").alias("file_a"),
+                        F.col(f"{b}_file_id").alias("file_b"), F.col(f"{a}_t0").alias("a_t0"),
+                        F.col(f"{a}_t1").alias("a_t1"), F.col(f"{b}_t0").alias("b_t0"), F.col(f"{b}_t1").alias("b_t1"))
+
+    found = pairs(starting, covered, True).unionByName(pairs(starting, covered, False))
     secs = (F.unix_micros(F.least("a_t1", "b_t1").cast("timestamp"))
             - F.unix_micros(F.greatest("a_t0", "b_t0").cast("timestamp"))) / F.lit(3.6e9)
-    return pairs.select("station_id", "file_a", "file_b", secs.alias("overlap_hours"),
+    return found.select("station_id", "file_a", "file_b", secs.alias("overlap_hours"),
                         F.col("file_a").alias("winner"))
 
 
@@ -525,3 +537,11 @@ LAST_BATTERY_SQL = (_UTC_READINGS + ",\nb AS (SELECT station_id, max(time) AS la
                     "SELECT s.station_id, b.last_time, (SELECT max(batt_v) FROM u WHERE u.station_id = s.station_id "
                     "AND u.time = b.last_time) AS last_value "
                     "FROM (SELECT DISTINCT station_id FROM logger_files) s LEFT JOIN b USING (station_id)")
+
+FILE_OVERLAPS_SQL = ("WITH u AS (" + UTC_TIMES_SQL + "),\n"
+                     "g AS (SELECT f.station_id, u.file_id, f.priority, min(u.time_utc) AS t0, max(u.time_utc) AS t1\n"
+                     "      FROM u JOIN logger_files f USING (file_id) GROUP BY 1, 2, 3)\n"
+                     "SELECT a.station_id, a.file_id AS file_a, b.file_id AS file_b,\n"
+                     "       epoch(least(a.t1, b.t1) - greatest(a.t0, b.t0)) / 3600.0 AS overlap_hours, a.file_id AS winner\n"
+                     "FROM g a JOIN g b ON a.station_id = b.station_id AND a.priority < b.priority\n"
+                     " AND a.t0 <= b.t1 AND b.t0 <= a.t1")

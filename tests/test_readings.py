@@ -25,6 +25,12 @@ CASES = [
 ]
 
 
+def test_file_overlaps_match_sql(spark, sf1):
+    got = R.file_overlaps(spark, sf1)
+    assert got.count() > 0
+    assert_same(got, duck(sf1, R.FILE_OVERLAPS_SQL))
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_reading_query_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck(sf01, sql))

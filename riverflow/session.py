@@ -48,14 +48,17 @@ def apply_required_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has none
-    (a laptop or a test) a fresh local folder is created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``.  Only a local session (a laptop or a
+    test) without one gets a fresh local folder; on a cluster a machine-local folder
+    would not be seen by the other executors, so the setting is required there.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="riverflow-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path

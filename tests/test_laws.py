@@ -3,7 +3,8 @@
 * blockwise long-series steps equal the plain one-window-per-series steps;
 * the window steps equal a plain-Python loop over a hand-built series;
 * the incremental refresh ends at the full level-3 table;
-* the streamed hourly means equal the batch means of the same lines.
+* the streamed hourly means equal the batch means of the same lines;
+* the sensor agreement test equals a pandas computation of median and MAD.
 """
 
 import datetime
@@ -125,3 +126,23 @@ def test_streamed_hourly_means_equal_batch_means(spark, sf001):
     want = {key(r): tuple(r[c] for c in cols) for r in want_df.collect()}
     assert got.keys() == want.keys()
     assert all(all(close(a, b) for a, b in zip(got[k], want[k])) for k in want)
+
+
+def test_sensor_agreement_matches_pandas(spark, sf01):
+    from riverflow.plans import levels
+    l1 = tx.tx_level1_table(spark, sf01).select("station_id", "time", "h_wtr_1", "h_wtr_2", "t_air").toPandas()
+    l1["d"] = l1["h_wtr_1"] - l1["h_wtr_2"]
+    want = {}
+    for station, g in l1.groupby("station_id"):
+        d = g["d"].dropna()
+        m = d.median() if len(d) else None
+        mad = (d - m).abs().median() if len(d) else None
+        for row in g.itertuples():
+            ok = (m is not None and not math.isnan(row.d) and not math.isnan(row.t_air)
+                  and abs(row.d - m) <= 2 * 1.4826 * mad and row.t_air >= 0)
+            want[(station, row.time.to_pydatetime())] = ok
+    got = {(r["station_id"], r["time"]): r["keep"] for r in levels.sensor_pair_mad(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    assert sum(want.values()) > 0
+    bad = [k for k in want if bool(got[k]) != want[k]]
+    assert not bad, bad[:3]

@@ -8,15 +8,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job expects: naive times interpreted as UTC, runtime re-planning on.
-# The parse of a line fuses many expressions into one generated method; HotSpot never
-# compiles methods over 8000 bytes, so such a stage would run interpreted.  With the
-# limit at 8000 (Spark's advice for HotSpot) Spark falls back to per-operator code there.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

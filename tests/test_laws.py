@@ -4,7 +4,8 @@
 * the window steps equal a plain-Python loop over a hand-built series;
 * the incremental refresh ends at the full level-3 table;
 * the streamed hourly means equal the batch means of the same lines;
-* the sensor agreement test equals a pandas computation of median and MAD.
+* the sensor agreement test equals a pandas computation of median and MAD;
+* seasonal totals equal a pandas pass over the level-3 table.
 """
 
 import datetime
@@ -146,3 +147,27 @@ def test_sensor_agreement_matches_pandas(spark, sf01):
     assert sum(want.values()) > 0
     bad = [k for k in want if bool(got[k]) != want[k]]
     assert not bad, bad[:3]
+
+
+def test_season_totals_match_pandas(spark, sf01):
+    from riverflow.plans import levels
+    model = {r["station_id"] for r in T.stations(spark, sf01).filter("temp_model").collect()}
+    l3 = tx.tx_level3_table(spark, sf01).toPandas()
+    l3 = l3[l3["station_id"].isin(model)]
+    l3["season"] = l3["time"].dt.year + (l3["time"].dt.month >= 5).astype(int)
+    want = {}
+    for (station, season), g in l3.sort_values("time").groupby(["station_id", "season"]):
+        melt = g[g["time"].dt.month.between(5, 10)]
+        if melt.empty:
+            continue
+        cum, unc = g["q_wtr_ext_cum"].dropna(), g["q_wtr_ext_cum_unc"].dropna()
+        want[(station, season)] = (
+            cum.iloc[-1] if len(cum) else None, unc.iloc[-1] if len(unc) else None,
+            int(melt["q_wtr_comb"].notna().sum()),
+            int((melt["q_wtr_ext"].notna() & melt["q_wtr_comb"].isna()).sum()))
+    cols = ["volume_km3", "volume_unc_km3", "hours_measured", "hours_modelled"]
+    got = {(r["station_id"], r["season"]): tuple(r[c] for c in cols)
+           for r in levels.season_totals(spark, sf01).collect()}
+    assert want and got.keys() == want.keys()
+    for k in want:
+        assert all(close(a, b) for a, b in zip(got[k], want[k])), (k, got[k], want[k])

@@ -5,7 +5,7 @@
 * the incremental refresh ends at the full level-3 table;
 * the streamed hourly means equal the batch means of the same lines;
 * the sensor agreement test equals a pandas computation of median and MAD;
-* seasonal totals equal a pandas pass over the level-3 table.
+* seasonal totals and monthly completeness equal pandas passes over the level-3 table.
 """
 
 import datetime
@@ -171,3 +171,20 @@ def test_season_totals_match_pandas(spark, sf01):
     assert want and got.keys() == want.keys()
     for k in want:
         assert all(close(a, b) for a, b in zip(got[k], want[k])), (k, got[k], want[k])
+
+
+def test_monthly_completeness_matches_pandas(spark, sf01):
+    import calendar
+    from riverflow.plans import levels
+    l3 = tx.tx_level3_table(spark, sf01).select("station_id", "time", "h_wtr_comb").toPandas()
+    l3["month"] = l3["time"].dt.to_period("M").dt.to_timestamp()
+    want = {}
+    for (station, month), g in l3.groupby(["station_id", "month"]):
+        hours = calendar.monthrange(month.year, month.month)[1] * 24
+        n = int(g["h_wtr_comb"].notna().sum())
+        want[(station, month.date())] = (hours, n, n / hours)
+    got = {(r["station_id"], r["month"]): (r["hours_in_month"], r["hours_with_level"], r["completeness"])
+           for r in levels.monthly_level_completeness(spark, sf01).collect()}
+    assert want and got.keys() == want.keys()
+    for k in want:
+        assert all(close(a, b) for a, b in zip(got[k], want[k])), (k, got[k], want[k])

@@ -5,15 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverflow.operators.joins import join_checked
 
-def flag_sets(flags: DataFrame, key: str = "station_id") -> DataFrame:
-    """Flag intervals gathered per station into one array of (variable, t0, t1).
 
-    Flags are typed by hand, so a station's list stays short; gathering them keeps
-    the readings side free of any fan-out when intervals overlap.
+def flag_lists(flags: DataFrame, key: str = "station_id") -> tuple[DataFrame, DataFrame]:
+    """Flag intervals as two small lookup tables, neither gathering all flags of a station.
+
+    * open-ended flags: per station, the earliest start of each variable, as one list
+      (at most one entry per variable name, since later starts add nothing);
+    * closed flags: per station and calendar day, the flags whose interval touches that
+      day, so a reading tests only the flags of its own day.
+    Flags whose start is after their end match nothing and are left out.
     """
-    return flags.groupBy(key).agg(
-        F.collect_list(F.struct("variable", "t0", "t1")).alias("_flags"))
+    c = F.col
+    open_ = (flags.filter(c("t1").isNull()).groupBy(key, "variable").agg(F.min("t0").alias("t0"))
+             .groupBy(key).agg(F.collect_list(F.struct("variable", "t0")).alias("_open")))
+    closed = flags.filter(c("t1").isNotNull() & (c("t0") <= c("t1")))
+    closed = closed.select(key, "variable", "t0", "t1",
+                           F.explode(F.sequence(F.to_date("t0"), F.to_date("t1"))).alias("_day"))
+    closed = closed.groupBy(key, "_day").agg(F.collect_list(F.struct("variable", "t0", "t1")).alias("_closed"))
+    return open_, closed
+
+
+def flagged_variables(df: DataFrame, flags: DataFrame, key: str = "station_id",
+                      time_col: str = "time") -> DataFrame:
+    """Adds ``_flagged``: the distinct variable names flagged at each row's time
+    (``t0 <= time <= t1``, no ``t1``: open-ended).  One row out per row in.
+
+    Both lookup tables are keyed joins; their sizes are checked before they are
+    broadcast, so the readings keep their partitioning while flags stay few.
+    """
+    t = F.col(time_col)
+    open_, closed = flag_lists(flags, key)
+    j = join_checked(df.withColumn("_day", F.to_date(t)), open_, [key], "left")
+    j = join_checked(j, closed, [key, "_day"], "left")
+    none = F.array().cast("array<string>")
+    from_open = F.transform(F.filter("_open", lambda f: f["t0"] <= t), lambda f: f["variable"])
+    from_closed = F.transform(F.filter("_closed", lambda f: (f["t0"] <= t) & (t <= f["t1"])),
+                              lambda f: f["variable"])
+    flagged = F.array_distinct(F.concat(F.coalesce(from_open, none), F.coalesce(from_closed, none)))
+    return j.withColumn("_flagged", flagged).drop("_open", "_closed", "_day")
 
 
 def mask_intervals(df: DataFrame, flags: DataFrame, variables: list[str], key: str = "station_id",
@@ -21,22 +52,17 @@ def mask_intervals(df: DataFrame, flags: DataFrame, variables: list[str], key: s
     """Set a variable to ``replacement`` (NULL) where a flag of the same station names it
     exactly and ``t0 <= time <= t1`` (no ``t1``: open-ended).  One row out per row in.
 
-    Each row first gets the names of the variables flagged at its time (one pass over
-    the station's flags); each variable is then a cheap ``array_contains`` test.
+    Each row first gets the names of the variables flagged at its time; each variable
+    is then a cheap ``array_contains`` test, so overlapping flags never add rows.
     """
-    t = F.col(time_col)
-    j = df.join(flag_sets(flags, key), key, "left")
-    active = F.transform(
-        F.filter(F.col("_flags"), lambda f: (f["t0"] <= t) & (f["t1"].isNull() | (t <= f["t1"]))),
-        lambda f: f["variable"])
-    j = j.withColumn("_flagged", active)
+    j = flagged_variables(df, flags, key, time_col)
     cols = {}
     for v in variables:
         if v not in df.columns:
             continue
         hit = F.coalesce(F.array_contains(F.col("_flagged"), F.lit(v)), F.lit(False))
         cols[v] = F.when(hit, F.lit(replacement).cast(df.schema[v].dataType)).otherwise(F.col(v))
-    return j.withColumns(cols).drop("_flags", "_flagged")
+    return j.withColumns(cols).drop("_flagged")
 
 
 def stuck_runs(df: DataFrame, keys: list[str], order: str, value: str, threshold: int = 5,

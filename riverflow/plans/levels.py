@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riverflow import schema as S
 from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors
-from riverflow.operators.masks import flag_sets, mask_intervals
+from riverflow.operators.masks import flagged_variables, mask_intervals
 from riverflow.operators.series import (interpolate_linear, precip_increment, rolling_mean_full,
                                         season_cumsum)
 from riverflow.functions.timefmt import season_of
@@ -58,13 +58,9 @@ def flag_coverage_table(spark: SparkSession, folder: str, step: int = 60) -> Dat
     the variable exists at all (flags on unknown names match nothing)."""
     l1 = tx.tx_level1_table(spark, folder, step)
     flags = flag_intervals(spark, folder)
-    t = F.col("time")
-    j = l1.join(flag_sets(flags), "station_id")
-    active = F.array_distinct(F.transform(
-        F.filter("_flags", lambda f: (f["t0"] <= t) & (f["t1"].isNull() | (t <= f["t1"]))),
-        lambda f: f["variable"]))
+    j = flagged_variables(l1, flags)
     values = F.create_map(*[x for v in tx.LEVEL1_VARIABLES for x in (F.lit(v), F.col(v))])
-    hits = j.select("station_id", F.explode(active).alias("variable"), values.alias("_vals"))
+    hits = j.select("station_id", F.explode("_flagged").alias("variable"), values.alias("_vals"))
     blanked = (hits.filter(F.element_at("_vals", F.col("variable")).isNotNull())
                    .groupBy("station_id", "variable").agg(F.count(F.lit(1)).alias("hours_blanked")))
     per_flag = flags.groupBy("station_id", "variable").agg(F.count(F.lit(1)).alias("n_flags"))

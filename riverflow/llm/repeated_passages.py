@@ -205,10 +205,10 @@ def remove_repeats(docs: DataFrame, levels: list[tuple[str, int]], length: int =
         F.collect_list(F.when(F.col("open"), F.struct("low", "high"))).alias("open"),
         F.collect_list(F.when(~F.col("open"), F.struct("low", "high"))).alias("known"))
     hashed = texts.join(ranges, "key")
-    single = shared.stored(
-        hashed.select("key", F.lit(True).alias("open"), F.explode(windows("text", "open", length)).alias("w"))
-        .union(hashed.select("key", F.lit(False), F.explode(windows("text", "known", length))))
-        .select("key", "open", "w.*"), "edge-windows")
+    # Hashed twice rather than stored: the windows take more room than the texts they come from.
+    single = hashed.select("key", F.lit(True).alias("open"), F.explode(windows("text", "open", length)).alias("w")) \
+        .union(hashed.select("key", F.lit(False), F.explode(windows("text", "known", length)))) \
+        .select("key", "open", "w.*")
     again = single.groupBy("window").count().where("count > 1").select("window")
     edges = single.where("open").join(again, "window", "left_semi")
 

@@ -7,7 +7,7 @@ all pairs.  A value attracts no more fingerprints than its own ball holds, so no
 and copies share one fingerprint and are expanded only at the end.
 
 Documents without words (null and empty texts too) have fingerprint zero and count as copies of
-each other.  Rows that share a ``doc_id`` are rows of one document.  Null ids never name a group.
+each other.  Null ids never name a group.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from riverflow.llm.components import connected_components
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+ROW = "simhash_row"
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -75,33 +76,37 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of every row; the component is its smallest ``doc_id``."""
-    marked = shared.stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, fingerprint, component, component_id)`` of every row, and its columns ``keep``.
+
+    ``component`` is the smallest fingerprint of the group, ``component_id`` its smallest ``doc_id``.
+    """
+    marked = shared.stored(docs.select("doc_id", *keep, fingerprint("text", shingle_words).alias("fingerprint")),
+                           "simhash")
     copies = shared.stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     linked = connected_components(close_fingerprints(copies.select("fingerprint"), max_distance))
     member = copies.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = shared.stored(member.join(smallest, "component").select("fingerprint", "component_id"), "simhash-groups")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = shared.stored(member.join(smallest, "component").select("fingerprint", "component", "component_id"),
+                           "simhash-groups")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component", "component_id", *keep)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id.
+    """One row of each group of near-duplicates: the one with the smallest id, null ids last.
 
-    Repeated rows are reduced to one.  Rows without an id cannot lose to another document by id;
-    they stay, once per text.
+    Rows are named by a hash of id and text, so that the texts move once, to the rows that stay.
     """
-    groups = near_duplicates(docs)
-    kept = shared.stored(groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
-                         .select(F.col("doc_id").alias("kept_id")).distinct(), "simhash-kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi") \
-        .dropDuplicates(["doc_id", "text"])
+    named = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = shared.stored(near_duplicates(named, keep=(ROW,)).groupBy("component").agg(first.alias(ROW)).select(ROW),
+                         "simhash-kept")
+    return named.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(shared.documents(spark, folder))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -41,7 +41,7 @@ def level_baro(p_wtr: Column, p_air: Column, h_dvr: Column,
                min_diff: float = S.MIN_BARO_DIFF) -> tuple[Column, Column]:
     """Barometer-compensated level: (difference, level) where level needs diff > min_diff."""
     d = p_wtr - p_air
-    return d, F.when(d > F.lit(min_diff), h_dvr + d / F.lit(S.HPA_PER_METRE))
+    return d, F.when((d > F.lit(min_diff)) & ~F.isnan(h_dvr), h_dvr + d / F.lit(S.HPA_PER_METRE))
 
 
 def linear_correct(x: Column, a: Column, b: Column) -> Column:
@@ -91,3 +91,13 @@ def to_km3(sum_m3s: Column, step_seconds: float = 3600.0) -> Column:
 
 def centimetre_to_metre(c: Column) -> Column:
     return c / F.lit(100.0)
+
+
+def height_with_pressure(p_cor: Column, h_dvr: Column) -> Column:
+    """Sensor height of readings that have a pressure, NaN for an unknown height.
+
+    Means of it are combined by the same priority as the pressure, so the height comes from
+    the file that supplied the pressure; NaN keeps an unknown height from being replaced by
+    another file's.  :func:`level_baro` turns it into a null level.
+    """
+    return F.when(p_cor.isNotNull(), F.coalesce(h_dvr, F.lit(float("nan"))))

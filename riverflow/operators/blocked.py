@@ -50,6 +50,19 @@ def running_max_before(df: DataFrame, keys: list[str], pos: str, value: str, out
              .drop("_blk", "_off", "_in"))
 
 
+def previous_value(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
+                   block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``out`` = ``value`` of the row before this one by position (NULL on the first row)."""
+    d = df.withColumn("_blk", _block(F.col(pos), block))
+    last = d.groupBy(*keys, "_blk").agg(F.max_by(F.struct(F.col(value).alias("v")), pos).alias("_last"))
+    carried = last.select(*keys, "_blk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk")).alias("_carried"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(pos)
+    d = d.withColumns({"_in": F.lag(value).over(inside), "_at": F.row_number().over(inside)})
+    return (d.join(carried, [*keys, "_blk"])
+             .withColumn(out, F.when(F.col("_at") == 1, F.col("_carried.v")).otherwise(F.col("_in")))
+             .drop("_blk", "_carried", "_in", "_at"))
+
+
 def row_index(df: DataFrame, keys: list[str], pos: str, out: str = "_rn",
               block: int = DEFAULT_BLOCK) -> DataFrame:
     """1-based row number within keys by ``pos`` (unique within keys), computed blockwise."""

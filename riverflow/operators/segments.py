@@ -6,7 +6,7 @@ requested step, so one aggregate produces all steps from a single read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import floor_minutes
@@ -33,37 +33,37 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
     that has one.  Result keys: (resolution, station_id, time).
     """
     d = corrected_readings(rs, legacy_mode2) if corrected else rs
-    d = to_utc(d).join(files.select("file_id", "priority"), "file_id")
+    d = to_utc(d).join(file_order(files), "file_id") \
+        .withColumn("rank", F.col("file_order") + F.col("period"))
     d = d.select("*", F.explode(step_tags(steps)).alias("_tag"))
     d = d.select("*", F.col("_tag.resolution").alias("resolution"), F.col("_tag.step").alias("step"))
     bins = {s: floor_minutes(F.col("time"), s) for s in steps}
     bin_expr = None
     for s, e in bins.items():
         bin_expr = F.when(F.col("step") == s, e) if bin_expr is None else bin_expr.when(F.col("step") == s, e)
-    keys = ["resolution", "step", "station_id", "file_id", "setup_id", "priority", "valid_from"]
+    keys = ["resolution", "step", "station_id", "file_id", "setup_id", "rank"]
     means = d.groupBy(*keys, bin_expr.alias("time")).agg(*[F.avg(v).alias(v) for v in variables])
     bounds = means.groupBy(*keys).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
-    grid = bounds.select("resolution", "station_id", "priority", "valid_from", F.explode(F.sequence(
-        "_lo", "_hi", F.make_dt_interval(F.lit(0), F.lit(0), F.col("step")))).alias("time"))
+    # Year by year, so that a mistyped year in one file does not build a huge array.
+    year = F.make_timestamp_ntz(F.col("_year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    last = year + F.make_ym_interval(F.lit(1)) - F.make_dt_interval(F.lit(0), F.lit(0), F.col("step"))
+    grid = bounds.select("*", F.explode(F.sequence(F.year("_lo"), F.year("_hi"))).alias("_year")) \
+        .select("resolution", "station_id", "rank", F.explode(F.sequence(
+            F.greatest("_lo", year), F.least("_hi", last),
+            F.make_dt_interval(F.lit(0), F.lit(0), F.col("step")))).alias("time"))
     empty = grid.select("*", *[F.lit(None).cast("double").alias(v) for v in variables])
-    rows = means.select("resolution", "station_id", "time", "priority", "valid_from", *variables)
+    rows = means.select("resolution", "station_id", "time", "rank", *variables)
     rows = rows.unionByName(empty)
     return priority_combine(rows, ["resolution", "station_id", "time"], variables,
-                            segment_rank(F.col("priority"), F.col("valid_from")))
+                            F.col("rank"))
 
 
-# Seconds since 1900-01-01 take 40 bits of the rank (about 34,000 years); the
-# priority shifted by 2**21 takes the bits above, so |priority| < 2**21.
-_RANK_TIME_BITS = 40
-_SECONDS_1900_TO_1970 = 2208988800
 
+def file_order(files: DataFrame) -> DataFrame:
+    """Place of each file among those of its station, lowest priority number first, ready to
+    be followed by the number of the setup period in one BIGINT.
 
-def segment_rank(priority: Column, valid_from: Column) -> Column:
-    """Order of segments as one BIGINT: by priority, then by period start (open start first).
-
-    A single integer keeps the combine a hash aggregate; a struct rank would make
-    Spark sort every bin.  Period starts before 1900 all rank just after an open start.
+    A single integer keeps the combine a hash aggregate; a struct would make Spark sort every bin.
     """
-    secs = F.unix_seconds(valid_from.cast("timestamp")) + F.lit(_SECONDS_1900_TO_1970)
-    start = F.coalesce(F.least(F.greatest(secs, F.lit(1)), F.lit((1 << _RANK_TIME_BITS) - 1)), F.lit(0))
-    return (priority.cast("long") + F.lit(1 << 21)) * F.lit(1 << _RANK_TIME_BITS) + start
+    by_priority = Window.partitionBy("station_id").orderBy("priority")
+    return files.select("file_id", F.shiftleft(F.dense_rank().over(by_priority).cast("long"), 31).alias("file_order"))

@@ -45,34 +45,27 @@ def interpolate_linear(c: Column, keys: list[str], time_col: str = "time") -> Co
     return F.when(c.isNotNull(), c).otherwise(prev["v"] + (nxt["v"] - prev["v"]) * frac)
 
 
-RESET_MODES = ("use_current", "zero", "nan", "rollover")
-
-
-def precip_increment(cum: Column, temp: Column, keys: list[str], on_reset: str = "use_current",
-                     negative_tol: float = S.PRECIP_TOLERANCE, rollover_at: float = S.PRECIP_ROLLOVER,
-                     clip_min: float = 0.0, freezing: float = 0.0, time_col: str = "time") -> Column:
-    """Rain per step from a cumulative gauge total.
-
-    inc = total - previous row's total (NULL on the first row).  A drop below
-    ``-negative_tol`` is a gauge reset, handled by ``on_reset``: ``use_current``
-    (the new total is the step's rain), ``zero``, ``nan`` (NULL) or ``rollover``
-    (counter wrapped at ``rollover_at``).  Then values below ``clip_min`` are
-    clipped, and the step is NULL unless ``temp >= freezing``.
+# Rain of the step in which the gauge total drops, from the totals before and after the drop.
+RAIN_AT_RESET = {
+    "counts_total": lambda before, after: after,
+    "dry": lambda before, after: F.lit(0.0),
+    "unknown": lambda before, after: F.lit(None).cast("double"),
+    "wrapped": lambda before, after: F.lit(S.PRECIP_ROLLOVER) - before + after,
+}
+
+
+def rain_from_total(total: Column, air: Column, keys: list[str], at_reset: str = "counts_total",
+                    time_col: str = "time") -> Column:
+    """Rain since the previous row, from the running total of a rain gauge.
+
+    A total that drops by more than the gauge's noise was reset; ``at_reset`` names one of
+    ``RAIN_AT_RESET``.  Smaller drops are no rain.  Below freezing, or without an air
+    temperature, the gauge cannot tell rain from melt and the result is NULL.
     """
-    if on_reset not in RESET_MODES:
-        raise ValueError(f"on_reset must be one of {RESET_MODES}")
-    prev = F.lag(cum, 1).over(ordered(keys, time_col))
-    inc = cum - prev
-    reset = inc < F.lit(-negative_tol)
-    fixed = {
-        "use_current": cum,
-        "zero": F.lit(0.0),
-        "nan": F.lit(None).cast("double"),
-        "rollover": (F.lit(rollover_at) - prev) + cum,
-    }[on_reset]
-    inc = F.when(reset, fixed).otherwise(inc)
-    inc = F.when(inc < F.lit(clip_min), F.lit(clip_min)).otherwise(inc)
-    return F.when(temp >= F.lit(freezing), inc)
+    before = F.lag(total).over(ordered(keys, time_col))
+    was_reset = before - total > F.lit(S.PRECIP_TOLERANCE)
+    rain = F.when(was_reset, RAIN_AT_RESET[at_reset](before, total)).otherwise(total - before)
+    return F.when((air >= 0) & rain.isNotNull(), F.greatest(rain, F.lit(0.0)))
 
 
 def season_running_sum(c: Column, keys: list[str], time_col: str = "time") -> Column:

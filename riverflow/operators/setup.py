@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow import schema as S
@@ -30,8 +30,10 @@ def attach_setup(readings: DataFrame, setup: DataFrame, time_col: str = "time")
     The equality on ``file_id`` keeps this a hash join with the period test as a
     residual; the setup table is tiny per file and AQE broadcasts it when small.
     Readings that fall in no period are dropped; periods never overlap.
+    ``period`` numbers a file's periods in order of their start, an open start first.
     """
-    s = setup.withColumnRenamed("file_id", "_setup_file")
+    by_start = Window.partitionBy("file_id").orderBy(F.col("valid_from").asc_nulls_first())
+    s = setup.withColumn("period", F.dense_rank().over(by_start)).withColumnRenamed("file_id", "_setup_file")
     t = F.col(time_col)
     cond = ((F.col("file_id") == F.col("_setup_file"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))

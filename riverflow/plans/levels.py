@@ -9,7 +9,7 @@ from riverflow import schema as S
 from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors
 from riverflow.operators.masks import flagged_variables, mask_intervals
-from riverflow.operators.series import (interpolate_linear, precip_increment, rolling_mean_full,
+from riverflow.operators.series import (interpolate_linear, rain_from_total, rolling_mean_full,
                                         season_cumsum)
 from riverflow.functions.timefmt import season_of
 from riverflow.plans import tx
@@ -106,31 +106,30 @@ def rolling_air(spark: SparkSession, folder: str, step: int = 60, n: int = S.ROL
     return l1.select("station_id", "time", rolling_mean_full(F.col("t_air"), KEYS, n).alias("t_roll"))
 
 
-def rain_per_step(spark: SparkSession, folder: str, on_reset: str = "use_current", step: int = 60) -> DataFrame:
-    """Rain per step from the cumulative gauge, with the given handling of gauge resets."""
-    l1 = tx.tx_level1_table(spark, folder, step)
-    rain = precip_increment(F.col("precip_cum"), F.col("t_air"), KEYS, on_reset=on_reset)
-    return l1.select("station_id", "time", rain.alias("rain"))
+def rain_per_step(spark: SparkSession, folder: str, at_reset: str = "counts_total", step: int = 60) -> DataFrame:
+    """Rain per step of every station, with the given rule for steps in which the gauge was reset."""
+    rain = rain_from_total(F.col("precip_cum"), F.col("t_air"), KEYS, at_reset)
+    return tx.tx_level1_table(spark, folder, step).select("station_id", "time", rain.alias("rain"))
 
 
 def rain_use_current(spark: SparkSession, folder: str) -> DataFrame:
     """Rain per step; after a gauge reset the new total is the step's rain."""
-    return rain_per_step(spark, folder, "use_current")
+    return rain_per_step(spark, folder, "counts_total")
 
 
 def rain_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Rain per step; a gauge reset step counts as no rain."""
-    return rain_per_step(spark, folder, "zero")
+    return rain_per_step(spark, folder, "dry")
 
 
 def rain_nan(spark: SparkSession, folder: str) -> DataFrame:
     """Rain per step; a gauge reset step is missing."""
-    return rain_per_step(spark, folder, "nan")
+    return rain_per_step(spark, folder, "unknown")
 
 
 def rain_rollover(spark: SparkSession, folder: str) -> DataFrame:
     """Rain per step for a counter that wraps at 1000 mm."""
-    return rain_per_step(spark, folder, "rollover")
+    return rain_per_step(spark, folder, "wrapped")
 
 
 # ---- level 2 / 3 ---------------------------------------------------------------------------

@@ -36,8 +36,10 @@ def raw_level1(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
     per_reading = {"p_air_baro_cor": hydro.offset_pressure(c("p_air_baro"), c("p_offset_a"))}
     for n in S.SENSORS:
         mode = c(f"pls_m_{n}")
-        per_reading[f"p_wtr_{n}_cor"] = F.when(mode == S.MODE_PRESSURE,
-                                               hydro.offset_pressure(c(f"p_wtr_{n}"), c(f"p_offset_{n}")))
+        p_cor = hydro.offset_pressure(c(f"p_wtr_{n}"), c(f"p_offset_{n}"))
+        p_cor = F.when(mode == S.MODE_PRESSURE, p_cor if n == 1 else hydro.drop_erroneous(p_cor))
+        per_reading[f"p_wtr_{n}_cor"] = p_cor
+        per_reading[f"h_dvr_{n}"] = hydro.height_with_pressure(p_cor, c(f"h_dvr_{n}"))
         per_reading[f"h_log_{n}"] = (F.when(mode == S.MODE_CENTIMETER, hydro.centimetre_to_metre(c(f"p_wtr_{n}")))
                                       .when(mode == S.MODE_METER, c(f"p_wtr_{n}")))
     r = r.withColumns(per_reading)

@@ -16,7 +16,7 @@ from riverflow.functions.timefmt import floor_minutes
 from riverflow.operators.blocked import running_max_before
 from riverflow.operators.combine import priority_combine
 from riverflow.operators.grid import bin_means, grid_from_bins, resample_with_gaps
-from riverflow.operators.masks import stuck_runs
+from riverflow.operators.masks import stuck_runs_blocked
 from riverflow.operators.segments import segment_levels
 from riverflow.operators.setup import attach_setup, corrected_readings, sensor_heights, sensor_level, to_utc
 from riverflow.sources import tables as T
@@ -102,21 +102,9 @@ FULL_SET = ["p_wtr_1", "p_wtr_2", "p_wtr_3", "t_wtr_1", "t_wtr_2", "t_air"]
 
 
 def readings_full_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings of each file format parsed with only that format's variables, then given the
-    full variable set (absent ones NULL) so all formats stack into one table."""
+    """Readings of all files with the full variable set; variables that a file lacks are NULL."""
     lines, files = _inputs(spark, folder)
-    layouts = (files.select(F.lower("file_format").alias("fmt"),
-                            F.explode(F.concat(F.col("columns"), F.coalesce(F.col("columns_new"),
-                                                                            F.array().cast("array<string>")))).alias("v"))
-               .distinct().collect())  # distinct (format, column name): a tiny metadata list
-    out = None
-    for fmt in sorted({r["fmt"] for r in layouts}):
-        present = [v for v in FULL_SET if any(r["fmt"] == fmt and r["v"] == v for r in layouts)]
-        part = ingest_readings(lines, files.filter(F.lower("file_format") == fmt), present or ["t_air"])
-        part = ensure_columns(part.select("file_id", "line_no", *present), FULL_SET)
-        part = part.select("file_id", "line_no", *FULL_SET)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return ensure_columns(ingest_readings(lines, files, FULL_SET), FULL_SET).select("file_id", "line_no", *FULL_SET)
 
 
 def null_sentinel_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +179,7 @@ def gauge_levels(spark: SparkSession, folder: str) -> DataFrame:
 def stuck_sensor(spark: SparkSession, folder: str, threshold: int = 5) -> DataFrame:
     """Runs of identical consecutive ``p_wtr_1`` readings per file; long runs blanked."""
     r = readings(spark, folder, ["p_wtr_1"])
-    out = stuck_runs(r, ["file_id"], "line_no", "p_wtr_1", threshold)
+    out = stuck_runs_blocked(r, ["file_id"], "line_no", "p_wtr_1", threshold)
     return out.select(*LINE_KEYS, "run_len", "p_wtr_1_m")
 
 
@@ -346,6 +334,7 @@ def barometric_level(spark: SparkSession, folder: str, step: int = 60) -> DataFr
         "p_wtr_1_cor": hydro.offset_pressure(c("p_wtr_1"), c("p_offset_1")),
         "p_air_baro_cor": hydro.offset_pressure(c("p_air_baro"), c("p_offset_a")),
     })
+    rs = rs.withColumn("h_dvr_1", hydro.height_with_pressure(c("p_wtr_1_cor"), c("h_dvr_1")))
     out = segment_combine(rs, T.logger_files(spark, folder), step, ["p_wtr_1_cor", "p_air_baro_cor", "h_dvr_1"])
     out = out.filter(c("p_wtr_1_cor").isNotNull() & c("p_air_baro_cor").isNotNull())
     d, h = hydro.level_baro(c("p_wtr_1_cor"), c("p_air_baro_cor"), c("h_dvr_1"))

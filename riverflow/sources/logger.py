@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from riverflow.functions.numbers import to_number
 from riverflow.functions.timefmt import parse_time
 from riverflow.operators.blocked import DEFAULT_BLOCK
-from riverflow.operators.joins import join_checked
 from riverflow.schema import FORMAT_SEPARATORS, READING_VARIABLES
 
 FILE_SETTINGS = ["file_id", "file_format", "skiprows", "columns", "columns_new", "nodata",
@@ -95,10 +94,9 @@ def line_kind(line: Column, line_no: Column, skiprows: Column) -> tuple[Column,
 def data_line_cutoffs(lines: DataFrame, plan: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per file with a data-line cap: ``cut_line``, the line number of its last kept data line.
 
-    Exact without ordering a whole file in one task: data lines are counted per
-    block of ``block`` line numbers (a partial aggregate), the block counts are
-    summed in order on the one-row-per-block table, and only the single block in
-    which the cap falls is ranked line by line.  Files with fewer data lines than
+    One pass gathers, per block of ``block`` line numbers, how many data lines there are
+    and which; the counts are summed in order on the one-row-per-block table, and the
+    block in which the cap falls gives the line.  Files with fewer data lines than
     their cap get no row (nothing is capped); a cap of zero or less caps all.
     """
     c = F.col
@@ -107,14 +105,11 @@ def data_line_cutoffs(lines: DataFrame, plan: DataFrame, block: int = DEFAULT_BL
     _, kind = line_kind(c("line"), c("line_no"), c("skiprows"))
     d = d.filter(kind == "data").select("file_id", "line_no", "data_cap",
                                          F.floor(c("line_no") / F.lit(block)).cast("long").alias("_blk"))
-    counts = d.groupBy("file_id", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.max("data_cap").alias("data_cap"))
-    upto = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_upto", F.sum("_n").over(upto))
-    cross = (counts.filter((c("_upto") - c("_n") < c("data_cap")) & (c("data_cap") <= c("_upto")))
-             .select("file_id", "_blk", (c("data_cap") - (c("_upto") - c("_n"))).alias("_k")))
-    ranked = d.join(cross, ["file_id", "_blk"]).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")))
-    return ranked.filter(c("_rank") == c("_k")).select("file_id", c("line_no").alias("cut_line"))
+    blocks = d.groupBy("file_id", "_blk").agg(F.collect_list("line_no").alias("_lines"), F.max("data_cap").alias("_cap"))
+    earlier = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_left", c("_cap") - F.coalesce(F.sum(F.size("_lines")).over(earlier), F.lit(0)))
+    return (blocks.filter((c("_left") >= 1) & (c("_left") <= F.size("_lines")))
+            .select("file_id", F.element_at(F.array_sort("_lines"), c("_left").cast("int")).alias("cut_line")))
 
 
 def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOCK,
@@ -135,10 +130,7 @@ def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOC
         plan = (plan.join(data_lines_before.select("file_id", "n_before"), "file_id", "left")
                 .withColumn("data_cap", c("data_cap") - F.coalesce(c("n_before"), F.lit(0)))
                 .drop("n_before"))
-    # The settings join is planned from the settings table's size (broadcast while it
-    # is small); the cut-off table is derived, so its size is checked before it is
-    # broadcast.  Either way the raw lines keep their partitioning.
-    d = join_checked(lines.join(plan, "file_id"), data_line_cutoffs(lines, plan, block), ["file_id"], "left")
+    d = lines.join(plan, "file_id").join(data_line_cutoffs(lines, plan, block), "file_id", "left")
     content, kind0 = line_kind(c("line"), c("line_no"), c("skiprows"))
     beyond = c("data_cap").isNotNull() & ((c("data_cap") <= 0) | F.coalesce(c("line_no") > c("cut_line"), F.lit(False)))
     d = d.select("*", content.alias("content"),
@@ -264,7 +256,7 @@ def flexible_readings(lines: DataFrame, files: DataFrame, variables: list[str] |
                                               [FLEX_DATE]))
     rows = rows.filter(F.col("time").isNotNull())
     # field k (0-based, k >= 2) carries columns[k - 1]
-    flex_cols = F.concat(F.array(F.lit("_d"), F.lit("_t")), F.slice(F.col("columns"), 2, 1 << 20))
+    flex_cols = F.concat(F.array(F.lit("_d"), F.lit("_t")), F.slice(F.col("columns"), F.lit(2), F.greatest(F.size("columns") - 1, F.lit(0))))
     values = [field_value(field_text(F.col("parts"), F.array_position(flex_cols, F.lit(v)).cast("int")),
                           F.col("nodata_text"), F.col("nodata_num")).alias(v) for v in variables]
     return rows.select("station_id", "file_id", "line_no", "time", *values)

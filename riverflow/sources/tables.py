@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,22 +11,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that earlier runs wrote to ``path``; empty if there was none yet.
 
-    A table written as one Parquet row group scans as one task, which would leave
-    all per-line parsing to a single core.  Large inputs already scan as many
-    splits and pass through untouched.
+    The stated schema keeps partition columns in their type and lets a folder without rows be read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
 
 
 def logger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines, the largest table; spread over all cores when the scan is coarse."""
-    return spread(read_table(spark, folder, "logger_lines"))
+    """Raw lines, the largest table.
+
+    A table stored as one Parquet row group scans as one task.  For such a table set
+    ``spark.riverflow.scanPartitions`` to deal its lines out to that many tasks; it is
+    unset by default, since it shuffles the table.
+    """
+    lines = read_table(spark, folder, "logger_lines")
+    partitions = spark.conf.get("spark.riverflow.scanPartitions", None)
+    return lines.repartition(int(partitions)) if partitions else lines
 
 
 def logger_files(spark: SparkSession, folder: str) -> DataFrame:

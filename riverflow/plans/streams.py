@@ -14,8 +14,8 @@ def stream_hourly(spark: SparkSession, folder: str, lag_hours: int = 48) -> Data
     """Hourly means per station and file from the line stream (closed hours, then the rest
     once the input has ended)."""
     state = scratch_path(spark, "hourly-stream")
-    run_hourly_stream(spark, folder, T.logger_files(spark, folder), T.sensor_setup(spark, folder), state,
-                      lag_hours, glob_filter="logger_lines.parquet")
+    run_hourly_stream(spark, T.read_table(spark, folder, "logger_lines"), T.logger_files(spark, folder), T.sensor_setup(spark, folder), state,
+                      lag_hours)
     return closed_and_open_hours(spark, state)
 
 
@@ -23,6 +23,5 @@ def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: newest battery reading and number of data lines, from the line stream."""
     state = scratch_path(spark, "status-stream")
     files = T.logger_files(spark, folder)
-    run_status_stream(spark, folder, files, T.sensor_setup(spark, folder), state,
-                      glob_filter="logger_lines.parquet")
+    run_status_stream(spark, T.read_table(spark, folder, "logger_lines"), files, T.sensor_setup(spark, folder), state)
     return station_status(spark, state, files)

@@ -15,7 +15,6 @@ own output and reads the state of the batches before it: no loss, no duplicates.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +27,14 @@ from riverflow.sources.logger import classify_lines, readings_from_classified
 LINE_SCHEMA = "file_id string, station_id string, line_no bigint, line string"
 HOURLY_VARIABLES = ["p_wtr_1", "t_air", "batt_v"]
 HOURLY_COLUMNS = ["station_id", "file_id", "time", *HOURLY_VARIABLES, "n"]
+MARK_SCHEMA = "station_id string, newest timestamp_ntz"
+READING_SCHEMA = "station_id string, file_id string, time timestamp_ntz, " + \
+    ", ".join(f"{v} double" for v in HOURLY_VARIABLES)
 
 
 def _latest(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """State written by the newest batch before ``batch_id`` (empty if none)."""
-    try:
-        d = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    d = T.read_written(spark, path, f"{schema}, batch bigint")
     last = d.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     if last is None:
         return spark.createDataFrame([], schema)
@@ -52,7 +51,7 @@ class LineStream:
     def __init__(self, spark: SparkSession, files: DataFrame, setup: DataFrame, state_dir: str,
                  lag_hours: int = 48):
         self.spark, self.files, self.setup = spark, files, sensor_heights(setup)
-        self.state_dir, self.lag_hours = state_dir, lag_hours
+        self.state_dir, self.lag = state_dir, F.make_dt_interval(F.lit(0), F.lit(lag_hours))
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -72,26 +71,26 @@ class LineStream:
     def utc_readings(self, classified: DataFrame) -> DataFrame:
         return to_utc(attach_setup(readings_from_classified(classified), self.setup))
 
-    def parse(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Writes this batch's UTC readings that are not late and updates the station marks.
-        Returns the marks as they were before the batch."""
+    def fresh_readings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """UTC readings of the batch that are not late by the station marks before it."""
         readings = self.utc_readings(self.classify(batch, batch_id))
-        readings = readings.select("station_id", "file_id", "line_no", "time", *HOURLY_VARIABLES)
-        marks = _latest(self.spark, self.path("marks"), batch_id, "station_id string, newest timestamp_ntz")
-        cutoff = F.col("newest") - F.make_dt_interval(F.lit(0), F.lit(self.lag_hours))
-        fresh = (readings.join(marks, "station_id", "left")
-                 .filter(F.col("newest").isNull() | (F.col("time") >= cutoff)).drop("newest"))
-        _put(fresh, self.path("readings"), batch_id)
-        new_marks = (self.spark.read.parquet(self.path("readings")).filter(F.col("batch") == batch_id)
-                     .groupBy("station_id").agg(F.max("time").alias("_t"))
-                     .join(marks, "station_id", "full")
-                     .select("station_id", F.greatest("_t", "newest").alias("newest")))
-        _put(new_marks, self.path("marks"), batch_id)
-        return marks
-
-    def readings(self, upto_batch: int | None = None) -> DataFrame:
-        d = self.spark.read.parquet(self.path("readings"))
-        return d if upto_batch is None else d.filter(F.col("batch") <= upto_batch)
+        marks = _latest(self.spark, self.path("marks"), batch_id, MARK_SCHEMA)
+        on_time = F.col("newest").isNull() | (F.col("time") >= F.col("newest") - self.lag)
+        return (readings.select("station_id", "file_id", "time", *HOURLY_VARIABLES)
+                .join(marks, "station_id", "left").filter(on_time).drop("newest"))
+
+    def close_hours(self, fresh: DataFrame, batch_id: int) -> None:
+        """Append the means of the hours that this batch closes; keep only readings of open hours."""
+        marks = _latest(self.spark, self.path("marks"), batch_id, MARK_SCHEMA)
+        newest = fresh.groupBy("station_id").agg(F.max("time").alias("newest")).unionByName(marks)
+        _put(newest.groupBy("station_id").agg(F.max("newest").alias("newest")), self.path("marks"), batch_id)
+
+        waiting = _latest(self.spark, self.path("open"), batch_id, READING_SCHEMA).unionByName(fresh)
+        marked = waiting.join(_latest(self.spark, self.path("marks"), batch_id + 1, MARK_SCHEMA), "station_id")
+        hour_end = floor_minutes(F.col("time"), 60) + F.make_dt_interval(F.lit(0), F.lit(1))
+        closed = hour_end <= F.col("newest") - self.lag
+        _put(hourly_means(marked.filter(closed)), self.path("hourly"), batch_id)
+        _put(marked.filter(~closed).drop("newest"), self.path("open"), batch_id)
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -100,33 +99,27 @@ def hourly_means(readings: DataFrame) -> DataFrame:
         *[F.avg(v).alias(v) for v in HOURLY_VARIABLES], F.count(F.lit(1)).alias("n"))
 
 
-def line_stream(spark: SparkSession, lines_path: str, max_files_per_trigger: int = 1,
-                glob_filter: str | None = None) -> DataFrame:
-    """Raw lines as a stream of Parquet files arriving in ``lines_path``."""
+def line_stream(spark: SparkSession, lines: DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
+    """The stored table ``lines`` as a stream of its Parquet files, those of later arrivals too."""
+    first = lines.inputFiles()[0]
+    folder, name = first.rsplit("/", 1)
     reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob_filter:
-        reader = reader.option("pathGlobFilter", glob_filter)
-    return reader.parquet(lines_path)
+    if not folder.endswith(".parquet"):  # the table is a single file among those of other tables
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
 
 
-def run_hourly_stream(spark: SparkSession, lines_path: str, files: DataFrame, setup: DataFrame,
-                      state_dir: str, lag_hours: int = 48, max_files_per_trigger: int = 1,
-                      glob_filter: str | None = None) -> None:
+def run_hourly_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, setup: DataFrame,
+                      state_dir: str, lag_hours: int = 48, max_files_per_trigger: int = 1) -> None:
     """Run the line stream until the input is drained, appending closed hours per batch."""
     ls = LineStream(spark, files, setup, state_dir, lag_hours)
-    lag = F.make_dt_interval(F.lit(0), F.lit(lag_hours))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        before = ls.parse(batch, batch_id)
-        after = _latest(spark, ls.path("marks"), batch_id + 1, "station_id string, newest timestamp_ntz")
-        hours = (after.join(before.withColumnRenamed("newest", "_old"), "station_id", "left")
-                 .select("station_id", (F.col("newest") - lag).alias("_close"), (F.col("_old") - lag).alias("_was")))
-        r = ls.readings(batch_id).join(hours, "station_id")
-        bin_end = floor_minutes(F.col("time"), 60) + F.make_dt_interval(F.lit(0), F.lit(1))
-        newly = r.filter((bin_end <= F.col("_close")) & (F.col("_was").isNull() | (bin_end > F.col("_was"))))
-        _put(hourly_means(newly.drop("_close", "_was", "batch")), ls.path("hourly"), batch_id)
-
-    stream = line_stream(spark, lines_path, max_files_per_trigger, glob_filter)
+        fresh = ls.fresh_readings(batch, batch_id).persist()
+        ls.close_hours(fresh, batch_id)
+        fresh.unpersist()
+
+    stream = line_stream(spark, lines, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -134,15 +127,13 @@ def run_hourly_stream(spark: SparkSession, lines_path: str, files: DataFrame, se
 
 def closed_and_open_hours(spark: SparkSession, state_dir: str) -> DataFrame:
     """Hours appended so far plus, once the input has ended, the hours still open."""
-    readings = spark.read.parquet(f"{state_dir}/readings").drop("batch")
-    closed = spark.read.parquet(f"{state_dir}/hourly").drop("batch")
-    keyed = readings.withColumn("_h", floor_minutes(F.col("time"), 60))
-    still_open = keyed.join(closed.select("file_id", F.col("time").alias("_h")), ["file_id", "_h"], "left_anti")
-    return closed.unionByName(hourly_means(still_open.drop("_h"))).select(*HOURLY_COLUMNS)
+    closed = T.read_written(spark, f"{state_dir}/hourly", f"{READING_SCHEMA}, n bigint")
+    still_open = _latest(spark, f"{state_dir}/open", 1 << 62, READING_SCHEMA)
+    return closed.unionByName(hourly_means(still_open)).select(*HOURLY_COLUMNS)
 
 
-def run_status_stream(spark: SparkSession, lines_path: str, files: DataFrame, setup: DataFrame,
-                      state_dir: str, max_files_per_trigger: int = 1, glob_filter: str | None = None) -> None:
+def run_status_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, setup: DataFrame,
+                      state_dir: str, max_files_per_trigger: int = 1) -> None:
     """Keep a per-station status table: newest battery reading (UTC) and data lines seen."""
     ls = LineStream(spark, files, setup, state_dir)
 
@@ -161,7 +152,7 @@ def run_status_stream(spark: SparkSession, lines_path: str, files: DataFrame, se
                        (F.coalesce("_n", F.lit(0)) + F.coalesce("n_lines", F.lit(0))).alias("n_lines")))
         _put(now, ls.path("status"), batch_id)
 
-    q = (line_stream(spark, lines_path, max_files_per_trigger, glob_filter).writeStream.foreachBatch(on_batch)
+    q = (line_stream(spark, lines, max_files_per_trigger).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riverflow.sources import tables as T
 
 REQUIRED_KEYS = ["columns", "station_id", "format", "skiprows"]
+INHERITED_KEYS = ["columns", "format", "skiprows", "nodata"]
 
 
 def sections_from_tables(files: DataFrame, setup: DataFrame) -> DataFrame:
@@ -26,9 +27,12 @@ def sections_from_tables(files: DataFrame, setup: DataFrame) -> DataFrame:
     return a.unionByName(b).filter(F.col("value").isNotNull())
 
 
-def global_defaults(sections: DataFrame) -> DataFrame:
-    """Global keys taken as each key's most common value over all files."""
-    counts = sections.groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
+def common_reading_defaults(sections: DataFrame) -> DataFrame:
+    """A global section for tables that have none: the most common value of each reading setting.
+
+    Sensor constants are never inherited; those of another site would be wrong.
+    """
+    counts = sections.filter(F.col("key").isin(*INHERITED_KEYS)).groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
     return counts.groupBy("key").agg(F.max_by("value", F.struct("_n", "value")).alias("value"))
 
 
@@ -54,10 +58,12 @@ def missing_required(effective: DataFrame, file_ids: DataFrame) -> DataFrame:
     return need.join(effective.select("file_id", "key"), ["file_id", "key"], "left_anti")
 
 
-def effective_setup_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Effective per-file settings: file values where set, else the global default."""
+def effective_setup_table(spark: SparkSession, folder: str, global_section: dict[str, str] | None = None) -> DataFrame:
+    """Effective per-file settings: file values where set, else those of ``global_section``
+    (by default the common reading settings)."""
     files, setup = T.logger_files(spark, folder), T.sensor_setup(spark, folder)
     sections = sections_from_tables(files, setup)
-    # One row per configuration key: bounded by the width of the settings tables.
-    defaults = {r["key"]: r["value"] for r in global_defaults(sections).collect()}
-    return effective_setup(sections, defaults, files.select("file_id"))
+    if global_section is None:
+        # One row per inherited key.
+        global_section = {r["key"]: r["value"] for r in common_reading_defaults(sections).collect()}
+    return effective_setup(sections, global_section, files.select("file_id"))

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import calendar_columns
 from riverflow.plans import tx
+from riverflow.session import scratch_path
 from riverflow.sinks.files import (write_partitioned_parquet, write_station_csv, write_tab_text,
                                    with_descriptions)
 from riverflow.sources import tables as T
 from riverflow.sources.flags import parse_flags
 
 CSV_COLUMNS = ["station_id", "time", "h_wtr_comb", "q_wtr_comb", "q_wtr_ext", "q_wtr_ext_cum"]
-NOT_VARIABLES = {"station_id", "time", "resolution", "temp_model"}
-
-
-def product_variables(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in NOT_VARIABLES]
 
 
 def report_headings(report_cols: list[tuple[str, str, str | None]], available: list[str]) -> list[tuple[str, str]]:
@@ -35,11 +31,9 @@ def report_headings(report_cols: list[tuple[str, str, str | None]], available: l
     return out
 
 
-def report_source(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
-    """Level 3 with all level 1-2 columns and the calendar columns."""
-    l3 = tx.level3_full(spark, folder, step)
-    cal = calendar_columns(F.col("time"))
-    return l3.select("*", *[e.alias(k) for k, e in cal.items()])
+def with_calendar(l3: DataFrame) -> DataFrame:
+    """Level 3 with all level 1-2 columns and the calendar columns, as reports need it."""
+    return l3.select("*", *[e.alias(k) for k, e in calendar_columns(F.col("time")).items()])
 
 
 def _report_columns(spark: SparkSession, folder: str) -> list[tuple[str, str, str | None]]:
@@ -51,7 +45,7 @@ def _report_columns(spark: SparkSession, folder: str) -> list[tuple[str, str, st
 def report_long(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
     """Report values in long form: one row per station, time and heading; two decimals
     (halves to even) and -9999 for missing."""
-    src = report_source(spark, folder, step)
+    src = with_calendar(tx.level3_full(spark, folder, step))
     heads = report_headings(_report_columns(spark, folder), src.columns)
     pairs = F.array(*[F.struct(F.lit(h).alias("heading"), F.col(c).cast("double").alias("value"))
                       for c, h in heads])
@@ -60,10 +54,10 @@ def report_long(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
                        F.coalesce(F.bround(F.col("_p.value"), 2), F.lit(-9999.0)).alias("value"))
 
 
-def write_report(spark: SparkSession, folder: str, out_dir: str, step: int = 60) -> str:
-    """Wide tab-separated report per station, headings in report order."""
-    src = report_source(spark, folder, step)
-    heads = report_headings(_report_columns(spark, folder), src.columns)
+def write_report(l3: DataFrame, folder: str, out_dir: str) -> str:
+    """Wide tab-separated report per station from full level 3, headings in report order."""
+    src = with_calendar(l3)
+    heads = report_headings(_report_columns(l3.sparkSession, folder), src.columns)
     wide = src.select("station_id", "time", *[F.coalesce(F.bround(F.col(c).cast("double"), 2),
                                                          F.lit(-9999.0)).alias(h) for c, h in heads])
     path = f"{out_dir}/report"
@@ -71,14 +65,12 @@ def write_report(spark: SparkSession, folder: str, out_dir: str, step: int = 60)
     return path
 
 
-def publish_long(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
-    """Publishable values: variables flagged exactly 'yes' for the station and present in the
-    product, as 32-bit floats with long name, unit and time in seconds since 1970."""
-    l3 = tx.level3_full(spark, folder, step)
-    variables = product_variables(l3)
-    long = l3.unpivot(["station_id", "time"], [F.col(v).cast("double").alias(v) for v in variables],
-                      "var_name", "value")
-    meta = (T.variable_meta(spark, folder).filter(F.col("flag") == "yes")
+def publishable(l3: DataFrame, folder: str) -> DataFrame:
+    """Level-3 variables flagged exactly 'yes' for the station, as 32-bit floats with long name,
+    unit and time in seconds since 1970."""
+    variables = [c for c in tx.LEVEL3_COLUMNS if c not in ("station_id", "time")]
+    long = l3.unpivot(["station_id", "time"], variables, "var_name", "value")
+    meta = (T.variable_meta(l3.sparkSession, folder).filter(F.col("flag") == "yes")
             .select("station_id", "var_name", "var_long", "units").distinct())
     j = long.join(meta, ["station_id", "var_name"])
     time_s = (F.unix_micros(F.col("time").cast("timestamp")) / F.lit(1e6)).cast("double")
@@ -86,9 +78,14 @@ def publish_long(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
                     F.col("var_long").alias("long_name"), "units")
 
 
-def write_publish(spark: SparkSession, folder: str, out_dir: str, step: int = 60) -> str:
+def publish_long(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
+    """Publishable values of every station, one row per time and variable."""
+    return publishable(tx.tx_level3_table(spark, folder, step), folder)
+
+
+def write_publish(l3: DataFrame, folder: str, out_dir: str) -> str:
     """Publish table as Parquet by station and year, columns described."""
-    df = publish_long(spark, folder, step)
+    df = publishable(l3, folder)
     df = df.withColumn("year", F.year(F.timestamp_seconds(F.col("time_s"))))
     df = with_descriptions(df, {
         "time_s": "seconds since 1970-01-01 00:00:00 UTC",
@@ -131,9 +128,15 @@ def level3_all_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_all_steps(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Level-3 table by station and resolution, plus report text and publish table (hourly)."""
-    full = level3_all_steps_full(spark, folder)
+    """Level-3 table by station and resolution, plus report text and publish table (hourly).
+
+    The raw lines are parsed once: all three products are written from one stored result.
+    """
+    stored = scratch_path(spark, "level3-all-steps")
+    level3_all_steps_full(spark, folder).write.parquet(stored)
+    full = spark.read.parquet(stored)
     level3 = f"{out_dir}/level3"
     write_partitioned_parquet(full.select(*ALL_STEPS_COLUMNS), level3, ["station_id", "resolution"])
-    return {"level3": level3, "report": write_report(spark, folder, out_dir),
-            "publish": write_publish(spark, folder, out_dir)}
+    hourly = full.filter(F.col("resolution") == tx.STEPS[60]).drop("resolution")
+    return {"level3": level3, "report": write_report(hourly, folder, out_dir),
+            "publish": write_publish(hourly, folder, out_dir)}

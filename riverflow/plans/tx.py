@@ -17,9 +17,10 @@ from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors, priority_combine
 from riverflow.operators.segments import segment_levels
 from riverflow.operators.masks import mask_intervals
-from riverflow.operators.series import (interpolate_linear, precip_increment, rolling_mean_full,
+from riverflow.operators.series import (interpolate_linear, rain_from_total, rolling_mean_full,
                                         season_cumsum)
 from riverflow.operators.setup import attach_setup, corrected_readings, sensor_heights, to_utc
+from riverflow.sinks.files import write_partitioned_parquet
 from riverflow.sources import tables as T
 from riverflow.sources.flags import parse_flags
 from riverflow.sources.logger import ingest_readings
@@ -81,7 +82,7 @@ def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame,
     d = d.join(st, "station_id", "left")
     model = F.coalesce(c("temp_model"), F.lit(False))
     d = d.withColumns({
-        "rain_amount": precip_increment(c("precip_cum"), c("t_air"), keys),
+        "rain_amount": rain_from_total(c("precip_cum"), c("t_air"), keys),
         "h_wtr_2": hydro.linear_correct(c("h_wtr_2"), c("lvl_a_2"), c("lvl_b_2")),
         "h_wtr_3": hydro.linear_correct(c("h_wtr_3"), c("lvl_a_3"), c("lvl_b_3")),
         "t_air_comb": F.when(model, hydro.linear_correct(c("t_air"), c("air_a"), c("air_b"))),
@@ -143,3 +144,18 @@ def tx_level2_table(spark: SparkSession, folder: str, step: int = 60) -> DataFra
 def tx_level3_table(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
     """Level-3 product: discharge, uncertainty, model fallback and seasonal volume per station."""
     return level3_full(spark, folder, step).select(*LEVEL3_COLUMNS)
+
+
+def write_level1(spark: SparkSession, folder: str, out_dir: str, step: int = 60) -> str:
+    """Level-1 table partitioned by station and step; a rerun replaces the partitions it writes."""
+    path = f"{out_dir}/level1"
+    write_partitioned_parquet(tx_level1_table(spark, folder, step).withColumn("step", F.lit(step)), path,
+                              ["station_id", "step"])
+    return path
+
+
+def write_level3(spark: SparkSession, folder: str, out_dir: str, step: int = 60) -> str:
+    """Level-3 table partitioned by station; a rerun replaces the partitions it writes."""
+    path = f"{out_dir}/level3"
+    write_partitioned_parquet(tx_level3_table(spark, folder, step), path, ["station_id"])
+    return path

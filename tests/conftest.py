@@ -14,7 +14,7 @@ from riverflow.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "riverflow-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g"})
+                      extra={"spark.driver.memory": "4g", "spark.riverflow.scanPartitions": "4"})
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riverflow-test-ckpt-"))
     yield s

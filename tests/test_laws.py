@@ -14,7 +14,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riverflow.operators.series import interpolate_linear, precip_increment, rolling_mean_full
+from riverflow.operators.series import interpolate_linear, rain_from_total, rolling_mean_full
 from riverflow.plans import blocked, incremental, streams, tx
 from riverflow.sources import tables as T
 from riverflow.sources.logger import classify_lines, readings_from_classified
@@ -68,7 +68,7 @@ def test_window_steps_match_python_loop(spark):
     out = df.select("station_id", "time",
                     rolling_mean_full(F.col("t_air"), keys, 3).alias("roll"),
                     interpolate_linear(F.col("t_air"), keys).alias("interp"),
-                    precip_increment(F.col("precip_cum"), F.col("t_air"), keys).alias("rain"))
+                    rain_from_total(F.col("precip_cum"), F.col("t_air"), keys).alias("rain"))
     got = as_rows(out, ["roll", "interp", "rain"])
     for station in ("s1", "s2"):
         s = [r for r in data if r[0] == station]

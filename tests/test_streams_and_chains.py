@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riverflow.operators.masks import stuck_runs, stuck_runs_blocked
 from riverflow.operators.series import RAIN_AT_RESET, rain_from_total
-from riverflow.plans import config, products_out, readings, tx
+from riverflow.plans import audit, config, products_out, readings, tx
 from riverflow.sources import tables as T
 from riverflow.streaming import ingest
 
@@ -165,3 +165,20 @@ def test_own_settings_win_over_the_global_section(spark, sf001):
     files = {r["file_id"]: str(r["skiprows"]) for r in T.logger_files(spark, sf001).collect()}
     assert {r["file_id"]: r["value"] for r in found.filter("key = 'skiprows'").collect()} == files
     assert {(r["value"], r["source"]) for r in found.filter("key = 'operator'").collect()} == {("north", "global")}
+
+
+def test_setup_audit_lists_each_fault_once(spark, tmp_path):
+    folder, switch = str(tmp_path), START + datetime.timedelta(days=1)
+    no_names = ("empty", "s", "tx", 0, [], None, None, [], None, 9)
+    write(spark, [file_row("good", ["p_wtr_1"], 1), file_row("bad", ["p_wtr_1", "p_wtr_2"], 2), no_names],
+          FILES, folder, "logger_files")
+    write(spark, [setup_row(1, "good", until=switch, bolt=1.0), setup_row(2, "good", since=switch, bolt=1.0),
+                  setup_row(3, "bad"), setup_row(4, "bad", since=switch, bolt=1.0)], SETUP, folder, "sensor_setup")
+    write(spark, [("good", "s", 1, "x"), ("bad", "s", 1, "x"), ("stray", "s", 1, "x")],
+          "file_id string, station_id string, line_no bigint, line string", folder, "logger_lines")
+    assert sorted(map(str, (tuple(r) for r in audit.setup_faults(spark, folder).collect()))) == sorted(map(str, [
+        ("unlisted", "stray", None, None), ("no_lines", "empty", None, None), ("no_setup", "empty", None, None),
+        ("no_time", "empty", None, None), ("overlap", "bad", 3, None), ("overlap", "bad", 4, None),
+        ("no_height", "bad", 3, 1), ("bad_mode", "bad", 3, 2), ("bad_mode", "bad", 4, 2)]))
+    with pytest.raises(ValueError):
+        audit.setup_faults(spark, folder, fail=True)

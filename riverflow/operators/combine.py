@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def priority_combine(df: DataFrame, keys: list[str], values: list[str], rank: Column) -> DataFrame:
+def priority_combine(df: DataFrame, keys: list[str], values: list[str], rank: Column,
+                     totals: list[Column] | None = None) -> DataFrame:
     """Per keys and variable, the non-NULL value of the row with the smallest ``rank``.
 
     All sources go through one shuffle (a single aggregate) instead of a chain of
     outer joins.  Rows whose values are all NULL still produce their key.
+    ``totals`` are further aggregates over all rows of a key.
     """
     d = df.withColumn("_rank", rank)
     aggs = [F.expr(f"min_by(`{v}`, _rank) FILTER (WHERE `{v}` IS NOT NULL)").alias(v) for v in values]
-    return d.groupBy(*keys).agg(*aggs)
+    return d.groupBy(*keys).agg(*aggs, *(totals or []))
 
 
 def combine_first(a: DataFrame, b: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -23,7 +23,8 @@ def step_tags(steps: list[int]) -> Column:
 
 
 def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables: list[str],
-                   corrected: bool = True, legacy_mode2: bool = False) -> DataFrame:
+                   corrected: bool = True, legacy_mode2: bool = False, count_as: str | None = None,
+                   keep_empty: bool = True) -> DataFrame:
     """Level 1 at every step in ``steps`` from one read of the readings.
 
     Segments are (station, file, setup period).  Each reading is tagged with its bin
@@ -31,6 +32,9 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
     empty bins between its first and last bin are kept as NULL rows; then every
     variable takes the value of the segment with the lowest (priority, valid_from)
     that has one.  Result keys: (resolution, station_id, time).
+
+    ``count_as`` names a column for the number of readings of all segments in the bin;
+    ``keep_empty=False`` leaves out bins without any reading.
     """
     d = corrected_readings(rs, legacy_mode2) if corrected else rs
     d = to_utc(d).join(file_order(files), "file_id") \
@@ -42,7 +46,13 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
     for s, e in bins.items():
         bin_expr = F.when(F.col("step") == s, e) if bin_expr is None else bin_expr.when(F.col("step") == s, e)
     keys = ["resolution", "step", "station_id", "file_id", "setup_id", "rank"]
-    means = d.groupBy(*keys, bin_expr.alias("time")).agg(*[F.avg(v).alias(v) for v in variables])
+    counts = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    means = d.groupBy(*keys, bin_expr.alias("time")).agg(*[F.avg(v).alias(v) for v in variables], *counts)
+    totals = [F.sum(count_as).alias(count_as)] if count_as else []
+    rows = means.select("resolution", "station_id", "time", "rank", *variables, *([count_as] if count_as else []))
+    combined_by = (["resolution", "station_id", "time"], variables, F.col("rank"), totals)
+    if not keep_empty:
+        return priority_combine(rows, *combined_by)
     bounds = means.groupBy(*keys).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
     # Year by year, so that a mistyped year in one file does not build a huge array.
     year = F.make_timestamp_ntz(F.col("_year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
@@ -52,11 +62,9 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
             F.greatest("_lo", year), F.least("_hi", last),
             F.make_dt_interval(F.lit(0), F.lit(0), F.col("step")))).alias("time"))
     empty = grid.select("*", *[F.lit(None).cast("double").alias(v) for v in variables])
-    rows = means.select("resolution", "station_id", "time", "rank", *variables)
-    rows = rows.unionByName(empty)
-    return priority_combine(rows, ["resolution", "station_id", "time"], variables,
-                            F.col("rank"))
-
+    if count_as:
+        empty = empty.withColumn(count_as, F.lit(0).cast("long"))
+    return priority_combine(rows.unionByName(empty), *combined_by)
 
 
 def file_order(files: DataFrame) -> DataFrame:

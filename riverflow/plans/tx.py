@@ -48,11 +48,13 @@ def readings_with_setup(lines: DataFrame, files: DataFrame, setup: DataFrame) ->
 
 
 def level1(lines: DataFrame, files: DataFrame, setup: DataFrame, step: int = 60,
-           legacy_mode2: bool = False) -> DataFrame:
-    """Corrected, gridded, priority-combined level-1 series (one row per station and time)."""
+           legacy_mode2: bool = False, count_as: str | None = None) -> DataFrame:
+    """Corrected, gridded, priority-combined level-1 series (one row per station and time).
+
+    ``count_as`` adds the number of readings of all files in the bin under that name.
+    """
     rs = readings_with_setup(lines, files, setup)
-    out = segment_levels(rs, files, [step], LEVEL1_VARIABLES, True, legacy_mode2)
-    return out.select("station_id", "time", *LEVEL1_VARIABLES)
+    return segment_levels(rs, files, [step], LEVEL1_VARIABLES, True, legacy_mode2, count_as).drop("resolution")
 
 
 def level1_steps(lines: DataFrame, files: DataFrame, setup: DataFrame, steps: list[int]) -> DataFrame:
@@ -76,7 +78,7 @@ def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame,
     """
     keys = keys or ["station_id"]
     c = F.col
-    d = mask_intervals(l1, flags, [v for v in l1.columns if v not in (*keys, "time")])
+    d = mask_intervals(l1, flags, LEVEL1_VARIABLES)
     st = stations.select("station_id", "temp_model", "lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3",
                          "air_a", "air_b")
     d = d.join(st, "station_id", "left")
@@ -118,10 +120,10 @@ def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 36
     return d.drop("has_p3")
 
 
-def level3_full(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
+def level3_full(spark: SparkSession, folder: str, step: int = 60, count_as: str | None = None) -> DataFrame:
     """All columns of levels 1, 2 and 3 for every station at ``step`` minutes."""
     lines, files = T.logger_lines(spark, folder), T.logger_files(spark, folder)
-    l1 = level1(lines, files, T.sensor_setup(spark, folder), step)
+    l1 = level1(lines, files, T.sensor_setup(spark, folder), step, count_as=count_as)
     l2 = level2_from_level1(l1, parse_flags(T.quality_flags(spark, folder)), T.stations(spark, folder))
     return level3_from_level2(l2, files)
 

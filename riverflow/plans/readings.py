@@ -22,6 +22,7 @@ from riverflow.operators.setup import attach_setup, corrected_readings, sensor_h
 from riverflow.sources import tables as T
 from riverflow.sources.logger import (dual_layout_readings, field_numbers, flexible_readings,
                                       ingest_readings, line_outcome_counts, quarantined_lines)
+from riverflow.sources.text_files import lines_of_text_files
 
 LINE_KEYS = ["file_id", "line_no"]
 
@@ -53,19 +54,28 @@ def ingest_logger_files(spark: SparkSession, folder: str) -> DataFrame:
     return readings(spark, folder).select("station_id", "file_id", "line_no", "time", *S.READING_VARIABLES)
 
 
-def write_level0(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+def store_level0(lines: DataFrame, files: DataFrame, out_dir: str) -> dict[str, str]:
     """Write level-0 readings partitioned by station and the quarantined lines beside them.
 
     Both writes replace their target, so a rerun after a stop yields the same tables
     without duplicates.
     """
-    lines, files = _inputs(spark, folder)
     targets = {"readings": f"{out_dir}/level0", "quarantine": f"{out_dir}/quarantine"}
     ingest_readings(lines, files).write.mode("overwrite").partitionBy("station_id").parquet(targets["readings"])
     quarantined_lines(lines, files).write.mode("overwrite").parquet(targets["quarantine"])
     return targets
 
 
+def write_level0(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+    """Level-0 readings and quarantined lines of the raw-line table."""
+    return store_level0(*_inputs(spark, folder), out_dir)
+
+
+def import_text_files(spark: SparkSession, text_folder: str, files: DataFrame, out_dir: str) -> dict[str, str]:
+    """Level-0 readings and quarantined lines of the text files in ``text_folder``."""
+    return store_level0(lines_of_text_files(spark, text_folder, files), files, out_dir)
+
+
 def flexible_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of files read with the white-space layout (date and clock as two fields)."""
     lines, files = _inputs(spark, folder)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverflow.session import scratch_path
 from riverflow.sources import tables as T
+from riverflow.sources.flags import parse_flags
+from riverflow.streaming import live
 from riverflow.streaming.ingest import (closed_and_open_hours, run_hourly_stream, run_status_stream,
                                         station_status)
 
@@ -25,3 +27,20 @@ def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     files = T.logger_files(spark, folder)
     run_status_stream(spark, T.read_table(spark, folder, "logger_lines"), files, T.sensor_setup(spark, folder), state)
     return station_status(spark, state, files)
+
+
+def stream_live_discharge(spark: SparkSession, folder: str) -> DataFrame:
+    """Level and discharge per station and hour, kept current by the line stream."""
+    state = scratch_path(spark, "live-discharge")
+    live.run_live_discharge(spark, T.read_table(spark, folder, "logger_lines"), T.logger_files(spark, folder),
+                            T.sensor_setup(spark, folder), parse_flags(T.quality_flags(spark, folder)),
+                            T.stations(spark, folder), state)
+    return live.live_discharge(spark, state)
+
+
+def stream_late_lines(spark: SparkSession, folder: str, lag_hours: float = 48) -> DataFrame:
+    """Per file, the lines that a stream ignores because they arrive more than ``lag_hours`` late."""
+    state = scratch_path(spark, "late-lines")
+    live.run_late_lines(spark, T.logger_lines(spark, folder), T.logger_files(spark, folder),
+                        T.sensor_setup(spark, folder), T.read_table(spark, folder, "line_arrivals"), state, lag_hours)
+    return live.late_files(spark, state)

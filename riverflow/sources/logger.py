@@ -42,7 +42,7 @@ def read_plan(files: DataFrame, variables: list[str] | None = None) -> DataFrame
     data-line cap, and the no-data codes as text and as numbers (so ``-9999.0``
     matches the code ``-9999`` the way a numeric reader treats it).
     """
-    variables = variables or READING_VARIABLES
+    variables = READING_VARIABLES if variables is None else variables
     c = F.col
     cols = {
         "sep": F.lower(c("file_format")),
@@ -105,6 +105,12 @@ def data_line_cutoffs(lines: DataFrame, plan: DataFrame, block: int = DEFAULT_BL
     _, kind = line_kind(c("line"), c("line_no"), c("skiprows"))
     d = d.filter(kind == "data").select("file_id", "line_no", "data_cap",
                                          F.floor(c("line_no") / F.lit(block)).cast("long").alias("_blk"))
+    return _last_kept_line(d)
+
+
+def _last_kept_line(d: DataFrame) -> DataFrame:
+    """``cut_line`` per file from its data lines (file_id, line_no, data_cap, _blk)."""
+    c = F.col
     blocks = d.groupBy("file_id", "_blk").agg(F.collect_list("line_no").alias("_lines"), F.max("data_cap").alias("_cap"))
     earlier = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_left", c("_cap") - F.coalesce(F.sum(F.size("_lines")).over(earlier), F.lit(0)))
@@ -112,6 +118,21 @@ def data_line_cutoffs(lines: DataFrame, plan: DataFrame, block: int = DEFAULT_BL
             .select("file_id", F.element_at(F.array_sort("_lines"), c("_left").cast("int")).alias("cut_line")))
 
 
+def data_line_limits(data_lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per file of which only the first data lines count: ``data_cap`` and, once reached, ``cut_line``."""
+    c = F.col
+    caps = files.filter(c("last_good_data_line").isNotNull()) \
+        .select("file_id", (c("last_good_data_line") - c("skiprows")).cast("long").alias("data_cap"))
+    capped = data_lines.select("file_id", "line_no", F.floor(c("line_no") / F.lit(block)).cast("long").alias("_blk")) \
+        .join(caps, "file_id")
+    return caps.join(_last_kept_line(capped), "file_id", "left")
+
+
+def beyond_limit(data_cap: Column, line_no: Column, cut_line: Column) -> Column:
+    """Does a data line lie after the last one that its file's settings accept?"""
+    return data_cap.isNotNull() & ((data_cap <= 0) | F.coalesce(line_no > cut_line, F.lit(False)))
+
+
 def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOCK,
                    variables: list[str] | None = None,
                    data_lines_before: DataFrame | None = None) -> DataFrame:
@@ -132,7 +153,7 @@ def classify_lines(lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOC
                 .drop("n_before"))
     d = lines.join(plan, "file_id").join(data_line_cutoffs(lines, plan, block), "file_id", "left")
     content, kind0 = line_kind(c("line"), c("line_no"), c("skiprows"))
-    beyond = c("data_cap").isNotNull() & ((c("data_cap") <= 0) | F.coalesce(c("line_no") > c("cut_line"), F.lit(False)))
+    beyond = beyond_limit(c("data_cap"), c("line_no"), c("cut_line"))
     d = d.select("*", content.alias("content"),
                  F.when((kind0 == "data") & beyond, F.lit("capped")).otherwise(kind0).alias("_kind0")).drop("cut_line")
     fields = F.when(c("_kind0") == "data", _split_fields(c("content"), c("sep")))
@@ -170,7 +191,7 @@ def variable_index(v: str) -> Column:
 def readings_from_classified(classified: DataFrame,
                              variables: list[str] | None = None) -> DataFrame:
     """Typed L0 readings of parsed lines: one row per data line, one DOUBLE per variable."""
-    variables = variables or READING_VARIABLES
+    variables = READING_VARIABLES if variables is None else variables
     parsed = classified.filter(F.col("kind") == "data")
     values = [field_value(field_text(F.col("fields"), variable_index(v)), F.col("nodata_text"),
                           F.col("nodata_num")).alias(v) for v in variables]
@@ -184,7 +205,7 @@ def ingest_readings(lines: DataFrame, files: DataFrame, variables: list[str] | N
     Variables a file's layout lacks are NULL, ``skip`` columns never appear, and
     repeated lines stay as separate readings.
     """
-    variables = variables or READING_VARIABLES
+    variables = READING_VARIABLES if variables is None else variables
     return readings_from_classified(classify_lines(lines, files, block, variables), variables)
 
 

@@ -24,7 +24,6 @@ from riverflow.sinks.files import write_partitioned_parquet
 from riverflow.sources import tables as T
 from riverflow.sources.logger import classify_lines, readings_from_classified
 
-LINE_SCHEMA = "file_id string, station_id string, line_no bigint, line string"
 HOURLY_VARIABLES = ["p_wtr_1", "t_air", "batt_v"]
 HOURLY_COLUMNS = ["station_id", "file_id", "time", *HOURLY_VARIABLES, "n"]
 MARK_SCHEMA = "station_id string, newest timestamp_ntz"
@@ -99,11 +98,11 @@ def hourly_means(readings: DataFrame) -> DataFrame:
         *[F.avg(v).alias(v) for v in HOURLY_VARIABLES], F.count(F.lit(1)).alias("n"))
 
 
-def line_stream(spark: SparkSession, lines: DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
-    """The stored table ``lines`` as a stream of its Parquet files, those of later arrivals too."""
-    first = lines.inputFiles()[0]
+def table_stream(spark: SparkSession, table: DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
+    """The stored table ``table`` as a stream of its Parquet files, those of later arrivals too."""
+    first = table.inputFiles()[0]
     folder, name = first.rsplit("/", 1)
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if not folder.endswith(".parquet"):  # the table is a single file among those of other tables
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
@@ -119,7 +118,7 @@ def run_hourly_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, s
         ls.close_hours(fresh, batch_id)
         fresh.unpersist()
 
-    stream = line_stream(spark, lines, max_files_per_trigger)
+    stream = table_stream(spark, lines, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -152,7 +151,7 @@ def run_status_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, s
                        (F.coalesce("_n", F.lit(0)) + F.coalesce("n_lines", F.lit(0))).alias("n_lines")))
         _put(now, ls.path("status"), batch_id)
 
-    q = (line_stream(spark, lines, max_files_per_trigger).writeStream.foreachBatch(on_batch)
+    q = (table_stream(spark, lines, max_files_per_trigger).writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -53,7 +53,13 @@ def level1(lines: DataFrame, files: DataFrame, setup: DataFrame, step: int = 60,
 
     ``count_as`` adds the number of readings of all files in the bin under that name.
     """
-    rs = readings_with_setup(lines, files, setup)
+    return level1_of_readings(ingest_readings(lines, files), files, setup, step, legacy_mode2, count_as)
+
+
+def level1_of_readings(readings: DataFrame, files: DataFrame, setup: DataFrame, step: int = 60,
+                       legacy_mode2: bool = False, count_as: str | None = None) -> DataFrame:
+    """:func:`level1` from readings that are already parsed."""
+    rs = attach_setup(readings, sensor_heights(setup))
     return segment_levels(rs, files, [step], LEVEL1_VARIABLES, True, legacy_mode2, count_as).drop("resolution")
 
 

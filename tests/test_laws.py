@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverflow.operators.series import interpolate_linear, rain_from_total, rolling_mean_full
-from riverflow.plans import blocked, incremental, streams, tx
+from riverflow.plans import blocked, incremental, readings, streams, tx
 from riverflow.sources import tables as T
 from riverflow.sources.logger import classify_lines, readings_from_classified
 from riverflow.operators.setup import attach_setup, sensor_heights, to_utc
@@ -107,6 +107,15 @@ def test_incremental_refresh_equals_full_level3(spark, sf001):
     assert not bad, bad[:3]
 
 
+def test_incremental_refresh_after_a_run_that_stopped(spark, sf001, tmp_path):
+    state = str(tmp_path)
+    left = readings.readings(spark, sf001).withColumn("run", F.lit(0).cast("long"))
+    left.write.partitionBy("station_id", "run").parquet(f"{state}/level0")
+    found = incremental.refresh_all(spark, sf001, state, batches=2).agg(F.count("*"), F.sum("q_wtr_comb")).first()
+    full = tx.tx_level3_table(spark, sf001).agg(F.count("*"), F.sum("q_wtr_comb")).first()
+    assert tuple(found) == pytest.approx(tuple(full))
+
+
 def test_incremental_refresh_rerun_changes_nothing(spark, sf001, tmp_path):
     state = str(tmp_path / "state")
     first = incremental.refresh_all(spark, sf001, state, batches=2)

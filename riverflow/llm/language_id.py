@@ -12,7 +12,6 @@ was learned.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -42,7 +41,6 @@ FAMILIES = {
     "semitic": ("ar", "he", "mt", "am"),
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages}
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_groups(text: str) -> np.ndarray:
@@ -97,7 +95,7 @@ class LanguageModel:
         return best, 0.5 + 0.5 * max(0.0, total[best]) / (len(classes) - 1)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.members or not LETTER.search(text):
+        if not text or not self.members or not next(filter(str.isalpha, text), None):
             return UNDETERMINED, 0.0
         x = letter_groups(text)
         top, sure = self._decide(x, sorted(self.members), self.weights)

@@ -12,9 +12,9 @@ first by name.  Null or empty texts have no statement; files with a null path in
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +76,7 @@ def rarity(files: DataFrame) -> dict[str, float]:
         .groupBy("word").count().collect()
     n = {r["word"]: r["count"] for r in counts}
     total = 1 + n.get("", 0)
-    return {w: float(1 + np.log(total / (1 + n.get(w, 0)))) for w in vocabulary} | {None: float(1 + np.log(total))}
+    return {w: 1 + math.log(total / (1 + n.get(w, 0))) for w in vocabulary} | {None: 1 + math.log(total)}
 
 
 def _template_terms(files: DataFrame) -> dict[str, list[list[str]]]:
@@ -101,7 +101,7 @@ def best_license(files: DataFrame, text: Column) -> Column:
         norm = F.sqrt(total(words, idf[None] ** 2))
         return F.array(*[F.struct(
             F.round(total(F.array_intersect(words, F.array(*[F.lit(w) for w in template])), 0.0)
-                    / (norm * float(np.sqrt(sum(idf[w] ** 2 for w in template)))), 9).alias("similarity"),
+                    / (norm * math.sqrt(sum(idf[w] ** 2 for w in template))), 9).alias("similarity"),
             F.lit(name).alias("license")) for name, found in _template_terms(files).items() for template in found])
 
     scored = F.flatten(F.transform(statements(text), lambda s: candidates(terms(s))))

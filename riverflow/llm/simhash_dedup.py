@@ -40,7 +40,7 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     joined = b" ".join(words)
     starts = [0, *accumulate(len(w) + 1 for w in words)]
     width = min(shingle_words, len(words))
-    hashes = np.array([xxh64_intdigest(joined[a:b - 1], HASH_SEED) for a, b in zip(starts, starts[width:])], "<u8")
+    hashes = np.fromiter((xxh64_intdigest(joined[a:b - 1], HASH_SEED) for a, b in zip(starts, starts[width:])), "<u8")
     columns = hashes.view(np.uint8).reshape(-1, 8)
     ones = np.stack([np.bincount(columns[:, i], minlength=256) @ BITS_OF_BYTE for i in range(8)])
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])

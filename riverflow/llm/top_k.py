@@ -9,8 +9,9 @@ The queries are a stated set.  They are taken in blocks of ``QUERY_BLOCK``: the
 sent to all tasks, and each task streams its vectors through it, so the data is never shuffled.
 
 Vectors that are null or hold a null or non-finite component take no part, neither as queries nor
-as candidates.  Only vectors of equal length are compared.  Equal scores go to the smaller id.
-Rows that repeat an id count once per id.
+as candidates; nor do rows without an id.  Only vectors of equal length are compared.  Equal scores
+go to the smaller id.  Rows that repeat an id are one candidate, with the best of their scores; as a
+query, the smallest of their vectors counts.
 """
 
 from __future__ import annotations
@@ -79,10 +80,22 @@ class Best:
         scores = np.hstack([self.scores[rows], scores])
         ids = np.hstack([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
         first = np.lexsort((ids, -scores), axis=1)[:, :k]
+        if not np.diff(np.sort(np.take_along_axis(ids, first, axis=1), axis=1), axis=1).all():
+            scores = once_per_id(scores, ids)
+            first = np.lexsort((ids, -scores), axis=1)[:, :k]
         self.scores[rows] = np.take_along_axis(scores, first, axis=1)
         self.ids[rows] = np.take_along_axis(ids, first, axis=1)
 
 
+def once_per_id(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The scores of each row, where only the best one of every id is left."""
+    order = np.lexsort((-scores, ids), axis=1)
+    by_id = np.take_along_axis(ids, order, axis=1)
+    again = np.zeros(ids.shape, bool)
+    np.put_along_axis(again, order[:, 1:], by_id[:, 1:] == by_id[:, :-1], axis=1)
+    return np.where(again, -np.inf, scores)
+
+
 def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     """Improve ``best`` by all pairs of the two nodes that could still matter."""
     rows = best.rows(queries.ids)
@@ -104,16 +117,15 @@ def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
 
 def trees(ids: np.ndarray, vectors: list[np.ndarray]) -> dict[int, CoverTree]:
     """A tree for each vector length."""
-    ids, first = np.unique(ids, return_index=True)
-    lengths = np.array([len(vectors[i]) for i in first], int)
-    return {int(n): CoverTree(ids[lengths == n], np.stack([vectors[i] for i in first[lengths == n]]))
+    lengths = np.array([len(v) for v in vectors], int)
+    return {int(n): CoverTree(ids[lengths == n], np.stack([vectors[i] for i in np.flatnonzero(lengths == n)]))
             for n in np.unique(lengths)}
 
 
 def whole_vectors(embeddings: DataFrame, vector: Column) -> DataFrame:
-    """``(vec_id, vector)`` of the rows whose vector is complete and finite."""
+    """``(vec_id, vector)`` of the rows that have an id and a complete and finite vector."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return embeddings.where(vector.isNotNull() & ~F.coalesce(bad, F.lit(True))) \
+    return embeddings.where(F.col("vec_id").isNotNull() & vector.isNotNull() & ~F.coalesce(bad, F.lit(True))) \
         .select("vec_id", F.transform(vector, lambda x: x.cast("double")).alias("vector"))
 
 
@@ -131,7 +143,7 @@ def nearest(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFra
     spark = data.sparkSession
     schema = "query_id long, vec_id long, score double"
     found = spark.createDataFrame([], schema)
-    for query_ids, vectors in _blocks(queries):
+    for query_ids, vectors in _blocks(queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))):
         planted = trees(query_ids, vectors)
 
         def searched(batches, planted=planted):
@@ -152,7 +164,8 @@ def nearest(queries: DataFrame, data: DataFrame, k: int = NEIGHBOURS) -> DataFra
 
         found = found.union(shared.stored(data.mapInArrow(searched, schema), "nearest"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
 
 

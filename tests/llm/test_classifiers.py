@@ -50,7 +50,7 @@ def test_language_by_family_then_language(spark):
                                                   "doc_id long, text string, lang string"))
     for lang in WORDS:
         assert model.predict(prose(draw, lang))[0] == lang
-    assert model.predict(None) == model.predict("") == model.predict("12 !?") == ("und", 0.0)
+    assert model.predict(None) == model.predict("") == model.predict("12 ½² !?") == ("und", 0.0)
 
 
 def test_language_with_one_or_no_class(spark):

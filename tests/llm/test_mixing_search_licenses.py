@@ -45,6 +45,14 @@ def test_nearest_equals_brute_force(spark):
     assert top_k.nearest(data.limit(0), data).count() == 0
 
 
+def test_repeated_and_missing_ids_are_one_candidate_or_none(spark):
+    copies = [(7, [3.0, 0.0])] * 5000 + [(7, [9.0, 0.0]), (None, [99.0, 0.0])]
+    rows = copies + [(i, [float(i), 0.0]) for i in range(1, 6)] + [(0, [1.0, 0.0]), (0, [2.0, 0.0])]
+    data = top_k.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("embedding"))
+    found = top_k.nearest(data.where("vec_id = 0"), data.repartition(3), 4).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 7, 9.0), (0, 2, 5, 5.0), (0, 3, 4, 4.0), (0, 4, 3, 3.0)]
+
+
 def test_licenses_are_found_and_inherited(spark):
     files = spark.createDataFrame([
         ("a", "LICENSE", "Released under the MIT License."), ("b", "src/x.py", "code"),

@@ -112,7 +112,10 @@ def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     else:
         scores = queries.points @ data.points.T
         scores[queries.ids[:, None] == data.ids] = -np.inf
-        best.add(rows, scores, data.ids)
+        enters = scores >= best.scores[rows, -1:]
+        row, column = enters.any(axis=1), enters.any(axis=0)
+        if row.any():
+            best.add(rows[row], scores[row][:, column], data.ids[column])
 
 
 def trees(ids: np.ndarray, vectors: list[np.ndarray]) -> dict[int, CoverTree]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import floor_minutes
 
+# Bins that one array holds while a grid is built.
+GRID_PIECE = 10_000
+
 
 def bin_means(df: DataFrame, keys: list[str], values: list[str], step_minutes: int,
               time_col: str = "time", extra_aggs: list | None = None) -> DataFrame:
@@ -19,12 +22,23 @@ def bin_means(df: DataFrame, keys: list[str], values: list[str], step_minutes: i
     return df.groupBy(*keys, b).agg(*aggs)
 
 
+def bins_between(bounds: DataFrame, keys: list[str], step_minutes: Column, time_col: str = "time") -> DataFrame:
+    """Every bin from ``_lo`` to ``_hi`` of each row, one row per bin.
+
+    Built in pieces, so that a mistyped year in one file does not need a huge array.
+    """
+    def span(bins: int) -> Column:
+        return F.make_dt_interval(F.lit(0), F.lit(0), step_minutes * F.lit(bins))
+    pieces = bounds.select("*", F.explode(F.sequence("_lo", "_hi", span(GRID_PIECE))).alias("_from"))
+    last = F.least(F.col("_hi"), F.col("_from") + span(GRID_PIECE - 1))
+    return pieces.select(*keys, F.explode(F.sequence("_from", last, span(1))).alias(time_col))
+
+
 def grid_from_bins(binned: DataFrame, keys: list[str], step_minutes: int,
                    time_col: str = "time") -> DataFrame:
     """Every bin from the first to the last bin of each key (one row per bin)."""
     bounds = binned.groupBy(*keys).agg(F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(step_minutes))
-    return bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(time_col))
+    return bins_between(bounds, keys, F.lit(step_minutes), time_col)
 
 
 def resample_with_gaps(df: DataFrame, keys: list[str], values: list[str], step_minutes: int,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import floor_minutes
 from riverflow.operators.combine import priority_combine
+from riverflow.operators.grid import bins_between
 from riverflow.operators.setup import corrected_readings, to_utc
 
 STEPS = {10: "10min", 60: "60min", 1440: "1440min"}
@@ -54,13 +55,7 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
     if not keep_empty:
         return priority_combine(rows, *combined_by)
     bounds = means.groupBy(*keys).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
-    # Year by year, so that a mistyped year in one file does not build a huge array.
-    year = F.make_timestamp_ntz(F.col("_year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    last = year + F.make_ym_interval(F.lit(1)) - F.make_dt_interval(F.lit(0), F.lit(0), F.col("step"))
-    grid = bounds.select("*", F.explode(F.sequence(F.year("_lo"), F.year("_hi"))).alias("_year")) \
-        .select("resolution", "station_id", "rank", F.explode(F.sequence(
-            F.greatest("_lo", year), F.least("_hi", last),
-            F.make_dt_interval(F.lit(0), F.lit(0), F.col("step")))).alias("time"))
+    grid = bins_between(bounds, ["resolution", "station_id", "rank"], F.col("step"))
     empty = grid.select("*", *[F.lit(None).cast("double").alias(v) for v in variables])
     if count_as:
         empty = empty.withColumn(count_as, F.lit(0).cast("long"))

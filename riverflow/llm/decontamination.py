@@ -1,17 +1,19 @@
 """Benchmark passages inside training documents, found although some words were replaced.
 
-A seed is a short pattern of word positions; the positions it leaves out may differ.  The three
-``SEEDS`` together hit every stretch of ``MIN_WORDS`` words in which at most two were replaced.
-Hashes of all seeds at all positions of the benchmark texts are joined with those of the
-documents.  Around each hit the two texts are compared word by word, so a hit alone is no
-finding: a passage counts if at least ``MIN_SHARE`` of at least ``MIN_WORDS`` words agree.
+A passage counts if at least ``MIN_SHARE`` of at least ``MIN_WORDS`` words agree, place by place.
+
+A seed is a short pattern of word positions; the positions it leaves out may differ.  The
+``SEEDS`` together hit every passage that counts, wherever its replaced words are.  Hashes of all
+seeds at all positions of the benchmark texts are joined with those of the documents.  Around each
+hit the two texts are compared word by word, so a hit alone is no finding.
 
 The benchmark is a stated query set.  It is read in blocks of a fixed number of words; each block
 is sent to all tasks, which join it with whole documents in place, so documents are never shuffled.
 
 Words are runs of letters, digits and underscores in lower case.  Benchmark items shorter than
-``MIN_WORDS`` must agree over their whole length; those with fewer words than the shortest seed
-are too short to tell from ordinary text and match nothing.  Null texts match nothing.
+``MIN_WORDS`` count over their whole length, and replaced words can hide them from the seeds; those
+with fewer words than the shortest seed are too short to tell from ordinary text and match nothing.
+Null texts match nothing.
 """
 
 from __future__ import annotations
@@ -30,9 +32,11 @@ from xxhash import xxh64_intdigest
 from riverflow.llm import shared
 from riverflow.sources.tables import read_table
 
-SEEDS = ("111111", "11101011", "101100111")
+SEEDS = ("111111", "11101011", "101100111", "1100010111")
 MIN_WORDS = 12
 MIN_SHARE = 0.8
+# At least MIN_SHARE of the words agree where the agreeing ones are this many times the others.
+AGREEING_PER_OTHER = round(MIN_SHARE / (1 - MIN_SHARE))
 BLOCK_WORDS = 500_000
 FILTER_BITS = 22
 
@@ -59,12 +63,21 @@ def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
     return mixed
 
 
-def best_stretch(agree: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch where agreeing words (1) most outweigh others (-3)."""
-    total = np.concatenate([[0], np.cumsum(np.where(agree, 1, -3))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    return int(np.argmax(total[:end + 1] == lowest[end])), end
+def longest_passage(agree: np.ndarray, least: int) -> tuple[int, int] | None:
+    """Start and end of the longest stretch of at least ``least`` words of which ``MIN_SHARE`` agree.
+
+    Differing words at its ends are left out as far as ``least`` allows.
+    """
+    total = np.concatenate([[0], np.cumsum(np.where(agree, 1, -AGREEING_PER_OTHER))])
+    # The first start from which the sum up to each end is not negative.
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    end = int(np.argmax(np.arange(len(total)) - starts))
+    start = int(starts[end])
+    if end - start < max(1, least):
+        return None
+    same = start + np.flatnonzero(agree[start:end])
+    start = min(int(same[0]), end - least)
+    return start, max(int(same[-1]) + 1, start + least)
 
 
 @dataclass
@@ -103,17 +116,19 @@ class BenchmarkBlock:
         return found
 
     def matches(self, text: str | None) -> list[dict]:
-        """Verified passages of one text, the longest per benchmark item."""
+        """Verified passages of one text, per benchmark item the one with the most agreeing words."""
         words = word_hashes(text or "")
         best: dict[int, dict] = {}
         for item, shift in sorted(self.hits(words)):
             passage = self.words[self.starts[item]:self.starts[item + 1]]
             low, high = max(0, -shift), min(len(passage), len(words) - shift)
             agree = passage[low:high] == words[low + shift:high + shift]
-            start, end = best_stretch(agree)
+            stretch = longest_passage(agree, min(MIN_WORDS, len(passage)))
+            if not stretch:
+                continue
+            start, end = stretch
             agreeing = int(agree[start:end].sum())
-            if end - start >= min(MIN_WORDS, len(passage)) and agreeing >= MIN_SHARE * (end - start) \
-                    and agreeing > best.get(item, {"agreeing": 0})["agreeing"]:
+            if agreeing > best.get(item, {"agreeing": 0})["agreeing"]:
                 best[item] = {"item_id": self.ids[item], "item_word": low + start, "doc_word": low + start + shift,
                               "words": end - start, "agreeing": agreeing}
         return list(best.values())

@@ -1,6 +1,7 @@
 """Near-duplicates, repeated passages, benchmark leaks and components against brute force on small invented texts."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -96,6 +97,20 @@ def test_leaks_tolerate_substitutions_and_leave_clean_texts(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_are_found_wherever_words_were_replaced():
+    for n, replaced in ((12, 1), (12, 2), (15, 3), (16, 3), (20, 4)):
+        item = [f"word{i}" for i in range(n)]
+        block = decontamination.BenchmarkBlock([1], [" ".join(item)])
+        for places in itertools.combinations(range(n), replaced):
+            words = ["other" if i in places else w for i, w in enumerate(item)]
+            found = block.matches(" ".join(["before", *words, "after"]))
+            assert found and found[0]["words"] >= decontamination.MIN_WORDS, places
+            assert found[0]["agreeing"] >= decontamination.MIN_SHARE * found[0]["words"]
+    item = [f"word{i}" for i in range(12)]
+    block = decontamination.BenchmarkBlock([1], [" ".join(item)])
+    assert not block.matches(" ".join(item[:9] + ["other"] * 3))
+
+
 def test_seeds_hit_every_pair_of_substitutions():
     n = decontamination.MIN_WORDS
     for a in range(n):

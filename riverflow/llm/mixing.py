@@ -1,14 +1,16 @@
 """Order of a corpus in which every source keeps its target weight in every prefix.
 
-Documents of a source form blocks of equal size.  As in Pfair scheduling, the k-th block of a
-source with weight w may start at floor(k / w) and is due by ceil((k + 1) / w).  Serving the
-earliest deadline first then keeps each source within one block of its share at all times, for
-as long as no source has run out.
-
-With weights in whole parts of a cycle, the schedule repeats.  So the driver schedules one cycle,
-whose length depends on the number of sources only, and every document finds its slot from its
-number within its source.  Numbers come from counts per small hash bucket, not from one sort per
-source.  No document is dropped or repeated; slots of a source that has run out stay empty.
+The sources are the leaves of a Huffman tree of their weights.  At every inner node, the places of
+the node are dealt to its two branches in the ratio of their weights, as evenly as whole numbers
+allow.  So a document finds its place from its number within its source, one step per node on the
+way to the root, and no schedule is kept.  A branch is never a full place off its share of the node
+above.  The nodes above a leaf grow like Fibonacci numbers, so these errors add up to less than
+four rows for each source, at any length and for any number of sources, for as long as no source
+has run out.
+
+Weights are rounded to whole parts of ``PARTS``.  Numbers come from counts per small hash bucket,
+not from one sort per source.  No document is dropped or repeated; places of a source that has run
+out stay empty.
 
 A null source counts as the source ``''``.  Rows that are equal get places of their own.
 """
@@ -16,47 +18,55 @@ A null source counts as the source ``''``.  Rows that are equal get places of th
 from __future__ import annotations
 
 import heapq
-import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverflow.llm import shared
 
-BLOCK_ROWS = 32
-CYCLE_SLOTS = 1000
+# The square of this still fits a long.
+PARTS = 1 << 31
 BUCKET_ROWS = 1000
 MAX_BUCKETS = 100_000
 # Target weights flatten the size of the sources by this power: small ones are heard more.
 FLATTEN = 0.5
 
 
-def whole_parts(weights: dict[str, float]) -> dict[str, int]:
-    """Blocks of each source per cycle: at least one, rounded so that the sum is the cycle length."""
-    slots = max(CYCLE_SLOTS, 10 * len(weights))
-    free, total = slots - len(weights), sum(weights.values())
-    exact = {s: w / total * free for s, w in weights.items()}
-    parts = {s: 1 + math.floor(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s))[:slots - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
-def schedule(parts: dict[str, int]) -> list[tuple[str, int, int]]:
-    """One cycle, earliest deadline first: source, number of its block in the cycle, slot."""
-    slots = sum(parts.values())
-    waiting = [(0, s, 0) for s in sorted(parts)]
-    ready: list[tuple[int, str, int]] = []
-    plan = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * slots // parts[s]), s, k))
-        _, s, k = heapq.heappop(ready)
-        plan.append((s, k, slot))
-        if k + 1 < parts[s]:
-            heapq.heappush(waiting, ((k + 1) * slots // parts[s], s, k + 1))
-    return plan
+def steps_to_root(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source the nodes from its leaf up: parts of the branch, parts of the node, 1 if dealt last.
+
+    Every source has at least one part.
+    """
+    total = sum(weights.values()) or 1
+    nodes = [(max(1, round(w / total * (PARTS - len(weights)))), s, [s]) for s, w in weights.items()]
+    heapq.heapify(nodes)
+    steps: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    while len(nodes) > 1:
+        (a, _, light), (b, name, heavy) = heapq.heappop(nodes), heapq.heappop(nodes)
+        for s in light:
+            steps[s].append((a, a + b, 1))
+        for s in heavy:
+            steps[s].append((b, a + b, 0))
+        heapq.heappush(nodes, (a + b, name, light + heavy))
+    return steps
+
+
+def place(number: Column, steps: Column) -> Column:
+    """Place in the mixture of the document with this number in its source.
+
+    Of the first n places of a node, the branch dealt last has n * own / node, rounded down, and the
+    other one the rest.  This repeats after ``node`` places, which keeps the products small.
+    """
+    def up(n: Column, step: Column) -> Column:
+        own, node, last = step["own"], step["node"], step["last"]
+        turn = n % own
+        return _div(n - turn, own) * node + _div((turn + last) * node - last, own)
+    return F.aggregate(steps, number.cast("long"), up)
+
+
+def _div(a: Column, b: Column) -> Column:
+    """Whole quotient of two longs that are not negative, exact where a double is not."""
+    return F.call_function("div", a, b)
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, order: str = "mix_position") -> DataFrame:
@@ -77,22 +87,16 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, order: str = "
     if not sizes:
         return docs.withColumn(order, F.lit(None).cast("long"))
     total = sum(n ** FLATTEN for n in sizes.values())
-    parts = whole_parts({s: (weights or {}).get(s, n ** FLATTEN / total) for s, n in sizes.items()})
-    plan = spark.createDataFrame(schedule(parts), "s string, turn int, slot int")
+    steps = steps_to_root({s: (weights or {}).get(s, n ** FLATTEN / total) for s, n in sizes.items()})
+    steps = spark.createDataFrame(list(steps.items()), "s string, steps array<struct<own: long, node: long, last: long>>")
 
     by_source = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("s", "bucket", F.coalesce(F.sum("count").over(by_source), F.lit(0)).alias("before"))
-    numbered = docs.select(F.struct(*[docs[c] for c in docs.columns if c.lower() != order.lower()]).alias("row"),
-                           source.alias("s"), bucket.alias("bucket"), dice.alias("dice")) \
+    kept = [docs[c] for c in docs.columns if c.lower() != order.lower()]
+    return docs.select(F.struct(*kept).alias("row"), source.alias("s"), bucket.alias("bucket"), dice.alias("dice")) \
         .withColumn("number", F.row_number().over(Window.partitionBy("s", "bucket").orderBy("dice")) - 1) \
-        .join(before, ["s", "bucket"]).withColumn("number", F.col("number") + F.col("before"))
-    turns = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])[F.col("s")]
-    block = F.floor(F.col("number") / BLOCK_ROWS)
-    slot = F.floor(F.col("block") / F.col("turns")) * sum(parts.values()) + F.col("slot")
-    return numbered.withColumns({"block": block, "turns": turns}) \
-        .withColumn("turn", (F.col("block") % F.col("turns")).cast("int")) \
-        .join(F.broadcast(plan), ["s", "turn"]) \
-        .select("row.*", (slot * BLOCK_ROWS + F.col("number") % BLOCK_ROWS).alias(order))
+        .join(before, ["s", "bucket"]).join(F.broadcast(steps), "s") \
+        .select("row.*", place(F.col("number") + F.col("before"), F.col("steps")).alias(order))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

@@ -3,19 +3,26 @@
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from riverflow.llm import licenses, mixing, top_k
 
 
-def test_schedule_stays_within_one_block_of_the_weights():
-    parts = mixing.whole_parts({"a": 5, "b": 3, "c": 0.001, "d": 1.7})
-    plan = mixing.schedule(parts)
-    assert sorted((s, k) for s, k, _ in plan) == sorted((s, k) for s, n in parts.items() for k in range(n))
-    served = dict.fromkeys(parts, 0)
-    for s, _, slot in plan:
-        served[s] += 1
-        assert all(abs(served[x] - (slot + 1) * parts[x] / len(plan)) < 1 for x in parts)
+def test_every_prefix_keeps_the_given_weights(spark):
+    small = {f"small{i:02}": 0.025 for i in range(20)}
+    for weights in ({"big": 0.5, **small}, {"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1}, {"a": 5, "b": 3, "c": 0.001, "d": 1.7}):
+        names, n = sorted(weights), 100_000
+        share = np.array([weights[s] for s in names]) / sum(weights.values())
+        # A few rows more than its share for each source, so that none runs out before the end.
+        owner = np.repeat(np.arange(len(names)), np.ceil(share * n).astype(int) + 4)
+        source = F.array(*[F.lit(s) for s in names])[F.col("owner")]
+        docs = spark.createDataFrame(pd.DataFrame({"doc_id": np.arange(len(owner)), "owner": owner})) \
+            .select("doc_id", "owner", source.alias("source"))
+        found = mixing.mix(docs, weights).select("owner", "mix_position").toPandas().sort_values("mix_position")[:n]
+        assert (found["mix_position"] == np.arange(n)).all()
+        served = np.cumsum(found["owner"].to_numpy()[:, None] == np.arange(len(names)), axis=0)
+        assert np.abs(served - np.arange(1, n + 1)[:, None] * share).max() < 4
 
 
 def test_mixture_keeps_every_row_and_the_weights(spark):
@@ -24,7 +31,7 @@ def test_mixture_keeps_every_row_and_the_weights(spark):
     found = mixing.mix(docs, {"big": 1, "small": 1, "": 0.01}).orderBy("mix_position").collect()
     assert len(found) == len(rows) == len({r["mix_position"] for r in found})
     first = [r["source"] for r in found[:2000]]
-    assert abs(first.count("big") - first.count("small")) <= 2 * mixing.BLOCK_ROWS
+    assert abs(first.count("big") - first.count("small")) <= 8
     assert mixing.mix(docs.limit(0)).count() == 0
 
 

@@ -93,8 +93,12 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, order: str = "
     by_source = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("s", "bucket", F.coalesce(F.sum("count").over(by_source), F.lit(0)).alias("before"))
     kept = [docs[c] for c in docs.columns if c.lower() != order.lower()]
-    return docs.select(F.struct(*kept).alias("row"), source.alias("s"), bucket.alias("bucket"), dice.alias("dice")) \
-        .withColumn("number", F.row_number().over(Window.partitionBy("s", "bucket").orderBy("dice")) - 1) \
+    # Rows that share an id are told apart by their content, so a task that runs again numbers them alike.
+    content = F.xxhash64(*[c.cast("string") if "map<" in docs.select(c).schema[0].dataType.simpleString() else c
+                           for c in kept])
+    return docs.select(F.struct(*kept).alias("row"), source.alias("s"), bucket.alias("bucket"), dice.alias("dice"),
+                       content.alias("content")) \
+        .withColumn("number", F.row_number().over(Window.partitionBy("s", "bucket").orderBy("dice", "content")) - 1) \
         .join(before, ["s", "bucket"]).join(F.broadcast(steps), "s") \
         .select("row.*", place(F.col("number") + F.col("before"), F.col("steps")).alias(order))
 

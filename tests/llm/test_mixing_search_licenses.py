@@ -35,6 +35,14 @@ def test_mixture_keeps_every_row_and_the_weights(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_places(spark):
+    rows = [(7, "a", f"text {i}", {"n": i % 2}) for i in range(60)]
+    schema = "doc_id long, source string, text string, extra map<string, int>"
+    found = [{r["text"]: r["mix_position"] for r in mixing.mix(spark.createDataFrame(part, schema)).collect()}
+             for part in (rows, rows[::-1])]
+    assert found[0] == found[1] and len(set(found[0].values())) == 60
+
+
 def test_nearest_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = np.concatenate([draw.normal(c, 1, (700, 6)) for c in (-4, 0, 5)]).round()

@@ -101,7 +101,7 @@ def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     rows = best.rows(queries.ids)
     reach = float(queries.center @ data.center) + queries.norm * data.radius + data.norm * queries.radius \
         + queries.radius * data.radius
-    if reach * (1 + 1e-9) + 1e-6 < best.scores[rows, -1].min():
+    if reach + abs(reach) * 1e-9 + 1e-6 < best.scores[rows, -1].min():
         return
     if queries.children and (queries.radius >= data.radius or not data.children):
         for child in queries.children:

@@ -60,6 +60,14 @@ def test_nearest_equals_brute_force(spark):
     assert top_k.nearest(data.limit(0), data).count() == 0
 
 
+def test_equal_negative_scores_go_to_the_smaller_id():
+    query = top_k.CoverTree(np.array([100]), np.array([[-1e5, 0.0]]))
+    best = top_k.Best(query.ids, 1)
+    for vec_id in (9, 3):
+        top_k.search(query, top_k.CoverTree(np.array([vec_id]), np.array([[1e5, 0.0]])), best)
+    assert best.ids.tolist() == [[3]]
+
+
 def test_repeated_and_missing_ids_are_one_candidate_or_none(spark):
     copies = [(7, [3.0, 0.0])] * 5000 + [(7, [9.0, 0.0]), (None, [99.0, 0.0])]
     rows = copies + [(i, [float(i), 0.0]) for i in range(1, 6)] + [(0, [1.0, 0.0]), (0, [2.0, 0.0])]

@@ -7,8 +7,9 @@ bytes; suffixes that start alike are neighbours.
 
 The index is a family of levels.  ``add_batch`` scans a new batch of texts once and stores its
 suffixes as a level; levels of similar size are merged, so a suffix is rewritten only a
-logarithmic number of times.  ``remove_repeats`` then scans all levels in hash order for suffixes
-that start alike, and decides exactly:
+logarithmic number of times.  A level also keeps the texts of its batches, so a later batch can be
+compared with them when it comes alone.  ``remove_repeats`` then scans all levels in hash order for
+suffixes that start alike, and decides exactly:
 
 1. Windows whose first-stage k-gram occurs once are unique.
 2. Runs of windows whose whole text occurs twice are repeats.
@@ -162,9 +163,12 @@ def row_key() -> Column:
 
 
 def add_batch(docs: DataFrame, levels: list[tuple[str, int]], length: int = LENGTH,
-              gram: int = GRAM) -> list[tuple[str, int]]:
+              gram: int = GRAM, keep_texts: bool = True) -> list[tuple[str, int]]:
     """Index a new batch of ``(doc_id, text)``; returns the levels, paths with their sizes, after merging.
 
+    ``keep_texts=False`` saves the room for the texts.  It is right only if every later call of
+    ``remove_repeats`` gets this batch among its ``docs``.
+
     Merged levels are written anew and the old ones are left in place, so a failed run loses
     nothing and readers of the old levels are not disturbed.
     """
@@ -176,7 +180,13 @@ def add_batch(docs: DataFrame, levels: list[tuple[str, int]], length: int = LENG
         return path, spark.read.parquet(path).count()
 
     found = docs.select(row_key().alias("key"), F.explode(runs("text", length, gram)).alias("r"))
-    levels = [*levels, write(found.select("key", "r.*"))]
+    level = found.select("key", "r.*", F.lit(None).cast("string").alias("text"))
+    if keep_texts:
+        # The key stands in for the k-gram, so that merging spreads the texts evenly.
+        none = F.lit(None).cast("long")
+        level = level.union(docs.where("text is not null").select(
+            row_key().alias("key"), row_key(), none, none, none, "text"))
+    levels = [*levels, write(level)]
     while len(levels) > 1 and levels[-2][1] < GROWTH * levels[-1][1]:
         (a, _), (b, _) = levels[-2:]
         levels = levels[:-2] + [write(spark.read.parquet(a, b).repartitionByRange("gram").sortWithinPartitions("gram"))]
@@ -184,9 +194,13 @@ def add_batch(docs: DataFrame, levels: list[tuple[str, int]], length: int = LENG
 
 
 def remove_repeats(docs: DataFrame, levels: list[tuple[str, int]], length: int = LENGTH) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` of every row of ``docs``, all indexed in ``levels``."""
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` of every row of ``docs``, all indexed in ``levels``.
+
+    ``docs`` may be the newest batch alone; it is compared with all texts of the levels.
+    """
     spark = docs.sparkSession
-    entries = spark.read.parquet(*[path for path, _ in levels])
+    indexed = spark.read.parquet(*[path for path, _ in levels])
+    entries = indexed.where("text is null").drop("text")
     alike = shared.stored(entries.groupBy("gram").count().where("count > 1").select("gram"), "alike-grams")
     near = shared.stored(entries.join(alike, "gram", "left_semi"), "alike-runs")
 
@@ -200,6 +214,7 @@ def remove_repeats(docs: DataFrame, levels: list[tuple[str, int]], length: int =
 
     keys = near.select("key").distinct()
     texts = shared.stored(docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+                          .union(indexed.where("text is not null").select("key", "text"))
                           .join(keys, "key", "left_semi").dropDuplicates(["key"]), "alike-texts")
     ranges = compared.groupBy("key").agg(
         F.collect_list(F.when(F.col("open"), F.struct("low", "high"))).alias("open"),
@@ -234,4 +249,4 @@ def remove_repeats(docs: DataFrame, levels: list[tuple[str, int]], length: int =
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document before and after removing repeated passages, and a digest of the rest."""
     docs = shared.documents(spark, folder).select("doc_id", "text")
-    return remove_repeats(docs, add_batch(docs, []))
+    return remove_repeats(docs, add_batch(docs, [], keep_texts=False))

@@ -80,6 +80,8 @@ def test_repeats_equal_brute_force_over_several_batches(spark):
         expected.append((i, len(t), len(gone), sum(j - 1 not in gone for j in gone), hashlib.sha256(rest).hexdigest()))
     assert sorted(map(tuple, found)) == sorted(expected)
     assert len(levels) < 3
+    newest = repeated_passages.remove_repeats(docs.where("doc_id % 3 = 2"), levels, length).collect()
+    assert sorted(map(tuple, newest)) == sorted(row for row in expected if row[0] % 3 == 2)
 
 
 def test_leaks_tolerate_substitutions_and_leave_clean_texts(spark):

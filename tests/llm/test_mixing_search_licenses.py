@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from riverflow.llm import licenses, mixing, top_k
@@ -11,7 +12,8 @@ from riverflow.llm import licenses, mixing, top_k
 
 def test_every_prefix_keeps_the_given_weights(spark):
     small = {f"small{i:02}": 0.025 for i in range(20)}
-    for weights in ({"big": 0.5, **small}, {"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1}, {"a": 5, "b": 3, "c": 0.001, "d": 1.7}):
+    uneven = {f"s{i:02}": w for i, w in enumerate((31, 17, 13, 11, 7, 5, 5, 3, 2, 1, 1))}
+    for weights in ({"big": 0.5, **small}, {"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1}, {"a": 5, "b": 3, "c": 0.001, "d": 1.7}, uneven):
         names, n = sorted(weights), 100_000
         share = np.array([weights[s] for s in names]) / sum(weights.values())
         # A few rows more than its share for each source, so that none runs out before the end.
@@ -22,7 +24,18 @@ def test_every_prefix_keeps_the_given_weights(spark):
         found = mixing.mix(docs, weights).select("owner", "mix_position").toPandas().sort_values("mix_position")[:n]
         assert (found["mix_position"] == np.arange(n)).all()
         served = np.cumsum(found["owner"].to_numpy()[:, None] == np.arange(len(names)), axis=0)
-        assert np.abs(served - np.arange(1, n + 1)[:, None] * share).max() < 4
+        assert np.abs(served - np.arange(1, n + 1)[:, None] * share).max() < 1
+
+
+def test_blocks_of_a_source_stay_together(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"))
+    found = mixing.mix(docs, {"a": 1, "b": 2}, block_rows=10).orderBy("mix_position").collect()
+    assert [r["mix_position"] for r in found] == list(range(3000))
+    blocks = [{r["source"] for r in found[i:i + 10]} for i in range(0, 3000, 10)]
+    assert all(len(b) == 1 for b in blocks)
+    assert all({"a"} in blocks[i:i + 3] for i in range(0, 300, 3))
+    with pytest.raises(ValueError, match="rounder"):
+        mixing.whole_parts({"a": 0.123457, "b": 0.98765433, "c": 3.1415927})
 
 
 def test_mixture_keeps_every_row_and_the_weights(spark):

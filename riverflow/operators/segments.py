@@ -6,7 +6,7 @@ requested step, so one aggregate produces all steps from a single read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import floor_minutes
@@ -28,15 +28,26 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
                    keep_empty: bool = True) -> DataFrame:
     """Level 1 at every step in ``steps`` from one read of the readings.
 
-    Segments are (station, file, setup period).  Each reading is tagged with its bin
-    at every step, so one aggregate yields the means of all steps; each segment's
-    empty bins between its first and last bin are kept as NULL rows; then every
-    variable takes the value of the segment with the lowest (priority, valid_from)
-    that has one.  Result keys: (resolution, station_id, time).
+    Every variable takes the value of the segment with the lowest (priority, valid_from)
+    that has one, from the rows of :func:`segment_rows`.  Result keys: (resolution, station_id, time).
 
     ``count_as`` names a column for the number of readings of all segments in the bin;
     ``keep_empty=False`` leaves out bins without any reading.
     """
+    rows = segment_rows(rs, files, steps, variables, corrected, legacy_mode2, count_as, keep_empty)
+    totals = [F.sum(count_as).alias(count_as)] if count_as else []
+    return priority_combine(rows, ["resolution", "station_id", "time"], variables, F.col("rank"), totals)
+
+
+def segment_rows(rs: DataFrame, files: DataFrame, steps: list[int], variables: list[str],
+                 corrected: bool = True, legacy_mode2: bool = False, count_as: str | None = None,
+                 keep_empty: bool = True) -> DataFrame:
+    """Bin means of each segment, that is (station, file, setup period), at every step.
+
+    Each reading is tagged with its bin at every step, so one aggregate yields the means of
+    all steps; each segment's empty bins between its first and last bin are kept as NULL rows.
+    ``rank`` orders the segments of a station, the preferred one first.
+    """
     d = corrected_readings(rs, legacy_mode2) if corrected else rs
     d = to_utc(d).join(file_order(files), "file_id") \
         .withColumn("rank", F.col("file_order") + F.col("period"))
@@ -49,24 +60,21 @@ def segment_levels(rs: DataFrame, files: DataFrame, steps: list[int], variables:
     keys = ["resolution", "step", "station_id", "file_id", "setup_id", "rank"]
     counts = [F.count(F.lit(1)).alias(count_as)] if count_as else []
     means = d.groupBy(*keys, bin_expr.alias("time")).agg(*[F.avg(v).alias(v) for v in variables], *counts)
-    totals = [F.sum(count_as).alias(count_as)] if count_as else []
-    rows = means.select("resolution", "station_id", "time", "rank", *variables, *([count_as] if count_as else []))
-    combined_by = (["resolution", "station_id", "time"], variables, F.col("rank"), totals)
+    rows = means.drop("step")
     if not keep_empty:
-        return priority_combine(rows, *combined_by)
+        return rows
     bounds = means.groupBy(*keys).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
-    grid = bins_between(bounds, ["resolution", "station_id", "rank"], F.col("step"))
+    grid = bins_between(bounds, ["resolution", "station_id", "file_id", "setup_id", "rank"], F.col("step"))
     empty = grid.select("*", *[F.lit(None).cast("double").alias(v) for v in variables])
     if count_as:
         empty = empty.withColumn(count_as, F.lit(0).cast("long"))
-    return priority_combine(rows.unionByName(empty), *combined_by)
+    return rows.unionByName(empty)
 
 
 def file_order(files: DataFrame) -> DataFrame:
-    """Place of each file among those of its station, lowest priority number first, ready to
-    be followed by the number of the setup period in one BIGINT.
+    """Priority number of each file, ready to be followed by the number of the setup period in one BIGINT.
 
     A single integer keeps the combine a hash aggregate; a struct would make Spark sort every bin.
     """
-    by_priority = Window.partitionBy("station_id").orderBy("priority")
-    return files.select("file_id", F.shiftleft(F.dense_rank().over(by_priority).cast("long"), 31).alias("file_order"))
+    priority = F.coalesce(F.col("priority").cast("long"), F.lit(-1 << 31))
+    return files.select("file_id", F.shiftleft(priority, 31).alias("file_order"))

@@ -45,27 +45,20 @@ def interpolate_linear(c: Column, keys: list[str], time_col: str = "time") -> Co
     return F.when(c.isNotNull(), c).otherwise(prev["v"] + (nxt["v"] - prev["v"]) * frac)
 
 
-# Rain of the step in which the gauge total drops, from the totals before and after the drop.
-RAIN_AT_RESET = {
-    "counts_total": lambda before, after: after,
-    "dry": lambda before, after: F.lit(0.0),
-    "unknown": lambda before, after: F.lit(None).cast("double"),
-    "wrapped": lambda before, after: F.lit(S.PRECIP_ROLLOVER) - before + after,
-}
-
-
-def rain_from_total(total: Column, air: Column, keys: list[str], at_reset: str = "counts_total",
-                    time_col: str = "time") -> Column:
-    """Rain since the previous row, from the running total of a rain gauge.
-
-    A total that drops by more than the gauge's noise was reset; ``at_reset`` names one of
-    ``RAIN_AT_RESET``.  Smaller drops are no rain.  Below freezing, or without an air
-    temperature, the gauge cannot tell rain from melt and the result is NULL.
+def rain_per_step(gauge: Column, t_air: Column, keys: list[str], reset: str = "use_current",
+                  time_col: str = "time") -> Column:
+    """Rain of each row, from a gauge that adds up: its increase since the row before, never below 0.
+
+    A fall of more than ``PRECIP_TOLERANCE`` is a reset.  Its row then has the gauge's new value
+    (``reset="use_current"``), no rain (``"zero"``), NULL (``"nan"``), or what a counter shows that
+    went on from 0 at ``PRECIP_ROLLOVER`` (``"rollover"``).  Only rows with an air temperature of
+    0 or more have rain; the others are NULL.
     """
-    before = F.lag(total).over(ordered(keys, time_col))
-    was_reset = before - total > F.lit(S.PRECIP_TOLERANCE)
-    rain = F.when(was_reset, RAIN_AT_RESET[at_reset](before, total)).otherwise(total - before)
-    return F.when((air >= 0) & rain.isNotNull(), F.greatest(rain, F.lit(0.0)))
+    increase = gauge - F.lag(gauge).over(ordered(keys, time_col))
+    after_reset = {"use_current": gauge, "zero": F.lit(0.0), "nan": F.lit(None).cast("double"),
+                   "rollover": increase + S.PRECIP_ROLLOVER}[reset]
+    rain = F.when(increase < -S.PRECIP_TOLERANCE, after_reset).otherwise(increase)
+    return F.when(t_air >= 0, F.when(rain < 0, 0.0).otherwise(rain))
 
 
 def season_running_sum(c: Column, keys: list[str], time_col: str = "time") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverflow import schema as S
 from riverflow.operators.blocked import running_sum, with_row_blocks
-from riverflow.operators.series import interpolate_linear, rain_from_total, rolling_mean_full
+from riverflow.operators.series import interpolate_linear, rain_per_step, rolling_mean_full
 from riverflow.operators.masks import stuck_runs
 from riverflow.plans import tx
 
@@ -38,7 +38,7 @@ def blocked_steps(df: DataFrame, keys: list[str], rows: int = 4096, n: int = S.R
     prev_p = F.lag("p_wtr_1", 1).over(w)
     b = b.select("*",
                  F.when(F.count("t_air").over(roll) == n, F.avg("t_air").over(roll)).alias("t_roll"),
-                 rain_from_total(c("precip_cum"), c("t_air"), bk, time_col="_rn").alias("rain"),
+                 rain_per_step(c("precip_cum"), c("t_air"), bk, time_col="_rn").alias("rain"),
                  F.when(c("p_wtr_1").isNull() | prev_p.isNull() | (c("p_wtr_1") != prev_p), 1)
                   .otherwise(0).alias("_new"))
     # The first row of a series has no predecessor, whatever block it falls in.
@@ -80,7 +80,7 @@ def plain_steps(df: DataFrame, keys: list[str], n: int = S.ROLLING_ROWS, thresho
     c = F.col
     d = df.select("*", rolling_mean_full(c("t_air"), keys, n).alias("t_roll"),
                   interpolate_linear(c("t_air"), keys).alias("t_interp"),
-                  rain_from_total(c("precip_cum"), c("t_air"), keys).alias("rain"))
+                  rain_per_step(c("precip_cum"), c("t_air"), keys).alias("rain"))
     d = stuck_runs(d, keys, "time", "p_wtr_1", threshold)
     return d.select(*keys, "time", "t_roll", "t_interp", "rain", "p_wtr_1_m")
 

@@ -9,7 +9,7 @@ from riverflow import schema as S
 from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors
 from riverflow.operators.masks import flagged_variables, mask_intervals
-from riverflow.operators.series import (interpolate_linear, rain_from_total, rolling_mean_full,
+from riverflow.operators.series import (interpolate_linear, rain_per_step, rolling_mean_full,
                                         season_cumsum)
 from riverflow.functions.timefmt import season_of
 from riverflow.plans import tx
@@ -106,30 +106,30 @@ def rolling_air(spark: SparkSession, folder: str, step: int = 60, n: int = S.ROL
     return l1.select("station_id", "time", rolling_mean_full(F.col("t_air"), KEYS, n).alias("t_roll"))
 
 
-def rain_per_step(spark: SparkSession, folder: str, at_reset: str = "counts_total", step: int = 60) -> DataFrame:
-    """Rain per step of every station, with the given rule for steps in which the gauge was reset."""
-    rain = rain_from_total(F.col("precip_cum"), F.col("t_air"), KEYS, at_reset)
-    return tx.tx_level1_table(spark, folder, step).select("station_id", "time", rain.alias("rain"))
+def rain_of_stations(spark: SparkSession, folder: str, reset: str) -> DataFrame:
+    """Hourly rain of every station, with the given rule for hours in which the gauge was reset."""
+    rain = rain_per_step(F.col("precip_cum"), F.col("t_air"), KEYS, reset)
+    return tx.tx_level1_table(spark, folder).select("station_id", "time", rain.alias("rain"))
 
 
 def rain_use_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Rain per step; after a gauge reset the new total is the step's rain."""
-    return rain_per_step(spark, folder, "counts_total")
+    """Rain per hour; after a gauge reset the new total is the hour's rain."""
+    return rain_of_stations(spark, folder, "use_current")
 
 
 def rain_zero(spark: SparkSession, folder: str) -> DataFrame:
-    """Rain per step; a gauge reset step counts as no rain."""
-    return rain_per_step(spark, folder, "dry")
+    """Rain per hour; a gauge reset counts as no rain."""
+    return rain_of_stations(spark, folder, "zero")
 
 
 def rain_nan(spark: SparkSession, folder: str) -> DataFrame:
-    """Rain per step; a gauge reset step is missing."""
-    return rain_per_step(spark, folder, "unknown")
+    """Rain per hour; the hour of a gauge reset is missing."""
+    return rain_of_stations(spark, folder, "nan")
 
 
 def rain_rollover(spark: SparkSession, folder: str) -> DataFrame:
-    """Rain per step for a counter that wraps at 1000 mm."""
-    return rain_per_step(spark, folder, "wrapped")
+    """Rain per hour for a counter that wraps at 1000 mm."""
+    return rain_of_stations(spark, folder, "rollover")
 
 
 # ---- level 2 / 3 ---------------------------------------------------------------------------

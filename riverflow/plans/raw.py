@@ -70,11 +70,9 @@ def raw_level3_full(spark: SparkSession, folder: str, step: int = 60) -> DataFra
     d = d.withColumn("t_air_interp", F.when(model, interpolate_linear(c("t_air_comb"), keys)))
     d = d.withColumn("t_air_smooth", rolling_mean_full(c("t_air_interp"), keys))
     d = d.withColumn("t_air_pos", hydro.positive_part(c("t_air_smooth")))
-    q = {n: hydro.rating_curve(c(f"h_wtr_{n}")) for n in S.SENSORS}
-    q_comb = F.coalesce(q[1], q[2], q[3])
     q_mod = hydro.temperature_discharge(c("t_air_pos"), c("time"))["q_mod_all"]
-    d = d.select("*", F.coalesce(c("h_wtr_1"), c("h_wtr_2"), c("h_wtr_3")).alias("h_wtr_comb"),
-                 q_comb.alias("q_wtr_comb"))
+    d = d.withColumn("h_wtr_comb", F.coalesce(c("h_wtr_1"), c("h_wtr_2"), c("h_wtr_3")))
+    d = d.withColumn("q_wtr_comb", hydro.rating_curve(c("h_wtr_comb")))
     d = d.select("*", F.when(model, F.coalesce(c("q_wtr_comb"), q_mod)).alias("q_wtr_ext"),
                  hydro.measured_uncertainty(c("q_wtr_comb")).alias("q_wtr_comb_unc"))
     d = d.withColumn("q_wtr_ext_unc", F.when(model, hydro.extended_uncertainty(c("q_wtr_comb_unc"), c("q_wtr_ext"))))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riverflow.session import scratch_path
 from riverflow.sources import tables as T
 from riverflow.sources.flags import parse_flags
-from riverflow.streaming import live
+from riverflow.plans.incremental import Inputs
+from riverflow.streaming import live, season
 from riverflow.streaming.ingest import (closed_and_open_hours, run_hourly_stream, run_status_stream,
                                         station_status)
 
@@ -44,3 +45,10 @@ def stream_late_lines(spark: SparkSession, folder: str, lag_hours: float = 48) -
     live.run_late_lines(spark, T.logger_lines(spark, folder), T.logger_files(spark, folder),
                         T.sensor_setup(spark, folder), T.read_table(spark, folder, "line_arrivals"), state, lag_hours)
     return live.late_files(spark, state)
+
+
+def stream_season_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Modelled and extended discharge and the running season volume, kept current by the line stream."""
+    state = scratch_path(spark, "season-volume")
+    season.run_season_volume(spark, T.read_table(spark, folder, "logger_lines"), Inputs.of_folder(spark, folder), state)
+    return season.season_volume(spark, state)

@@ -9,7 +9,7 @@ and broadcast by adaptive execution once their real size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow import schema as S
@@ -17,7 +17,7 @@ from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors, priority_combine
 from riverflow.operators.segments import segment_levels
 from riverflow.operators.masks import mask_intervals
-from riverflow.operators.series import (interpolate_linear, rain_from_total, rolling_mean_full,
+from riverflow.operators.series import (interpolate_linear, rain_per_step, rolling_mean_full,
                                         season_cumsum)
 from riverflow.operators.setup import attach_setup, corrected_readings, sensor_heights, to_utc
 from riverflow.sinks.files import write_partitioned_parquet
@@ -76,6 +76,26 @@ def station_has_third_sensor(files: DataFrame) -> DataFrame:
     return files.groupBy("station_id").agg(F.bool_or(lists3).alias("has_p3"))
 
 
+def station_values(l1: DataFrame, flags: DataFrame, stations: DataFrame) -> DataFrame:
+    """Level 1 with flags and the station's linear corrections applied, and ``t_air_comb`` for the temperature model."""
+    c = F.col
+    st = stations.select("station_id", "temp_model", "lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3", "air_a", "air_b")
+    d = mask_intervals(l1, flags, LEVEL1_VARIABLES).join(st, "station_id", "left")
+    return d.withColumns({
+        "h_wtr_2": hydro.linear_correct(c("h_wtr_2"), c("lvl_a_2"), c("lvl_b_2")),
+        "h_wtr_3": hydro.linear_correct(c("h_wtr_3"), c("lvl_a_3"), c("lvl_b_3")),
+        "t_air_comb": F.when(F.coalesce(c("temp_model"), F.lit(False)),
+                             hydro.linear_correct(c("t_air"), c("air_a"), c("air_b"))),
+    }).drop("lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3", "air_a", "air_b")
+
+
+def smoothed_air(d: DataFrame, keys: list[str]) -> DataFrame:
+    """``t_air_comb`` with its gaps filled, smoothed, and without values below zero."""
+    d = d.withColumn("t_air_interp", interpolate_linear(F.col("t_air_comb"), keys))
+    d = d.withColumn("t_air_smooth", rolling_mean_full(F.col("t_air_interp"), keys))
+    return d.withColumn("t_air_pos", hydro.positive_part(F.col("t_air_smooth")))
+
+
 def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame,
                        keys: list[str] | None = None) -> DataFrame:
     """Flags, rain per step, linear level corrections and the smoothed positive air temperature.
@@ -83,28 +103,13 @@ def level2_from_level1(l1: DataFrame, flags: DataFrame, stations: DataFrame,
     ``keys`` identify one series (``station_id``, plus ``resolution`` for several steps).
     """
     keys = keys or ["station_id"]
-    c = F.col
-    d = mask_intervals(l1, flags, LEVEL1_VARIABLES)
-    st = stations.select("station_id", "temp_model", "lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3",
-                         "air_a", "air_b")
-    d = d.join(st, "station_id", "left")
-    model = F.coalesce(c("temp_model"), F.lit(False))
-    d = d.withColumns({
-        "rain_amount": rain_from_total(c("precip_cum"), c("t_air"), keys),
-        "h_wtr_2": hydro.linear_correct(c("h_wtr_2"), c("lvl_a_2"), c("lvl_b_2")),
-        "h_wtr_3": hydro.linear_correct(c("h_wtr_3"), c("lvl_a_3"), c("lvl_b_3")),
-        "t_air_comb": F.when(model, hydro.linear_correct(c("t_air"), c("air_a"), c("air_b"))),
-    })
-    d = d.withColumn("t_air_interp", interpolate_linear(c("t_air_comb"), keys))
-    d = d.withColumn("t_air_smooth", rolling_mean_full(c("t_air_interp"), keys))
-    d = d.withColumn("t_air_pos", hydro.positive_part(c("t_air_smooth")))
-    return d.drop("lvl_a_2", "lvl_b_2", "lvl_a_3", "lvl_b_3", "air_a", "air_b")
+    d = station_values(l1, flags, stations)
+    d = d.withColumn("rain_amount", rain_per_step(F.col("precip_cum"), F.col("t_air"), keys))
+    return smoothed_air(d, keys)
 
 
-def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 3600.0,
-                       keys: list[str] | None = None) -> DataFrame:
-    """Discharge per sensor and combined, uncertainty, model fallback and seasonal volume."""
-    keys = keys or ["station_id"]
+def discharges(l2: DataFrame, files: DataFrame) -> DataFrame:
+    """Discharge per sensor and combined, the temperature model as fallback, and their uncertainty."""
     c = F.col
     d = l2.join(station_has_third_sensor(files), "station_id", "left")
     has3 = F.coalesce(c("has_p3"), F.lit(False))
@@ -118,12 +123,19 @@ def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 36
                   .alias("q_wtr_mod_all"))
     d = d.select("*", hydro.measured_uncertainty(c("q_wtr_comb")).alias("q_wtr_comb_unc"),
                  F.when(model, F.coalesce(c("q_wtr_comb"), c("q_wtr_mod_all"))).alias("q_wtr_ext"))
-    d = d.select("*", F.when(model, hydro.extended_uncertainty(c("q_wtr_comb_unc"), c("q_wtr_ext")))
-                       .alias("q_wtr_ext_unc"))
-    cum = season_cumsum(c("q_wtr_ext"), c("q_wtr_ext_unc"), keys, step_seconds=step_seconds)
-    d = d.select("*", F.when(model, cum["cum"]).alias("q_wtr_ext_cum"),
-                 F.when(model, cum["cum_unc"]).alias("q_wtr_ext_cum_unc"))
-    return d.drop("has_p3")
+    return d.select("*", F.when(model, hydro.extended_uncertainty(c("q_wtr_comb_unc"), c("q_wtr_ext")))
+                          .alias("q_wtr_ext_unc")).drop("has_p3")
+
+
+def level3_from_level2(l2: DataFrame, files: DataFrame, step_seconds: float = 3600.0,
+                       keys: list[str] | None = None) -> DataFrame:
+    """Discharge per sensor and combined, uncertainty, model fallback and seasonal volume."""
+    c = F.col
+    d = discharges(l2, files)
+    model = F.coalesce(c("temp_model"), F.lit(False))
+    cum = season_cumsum(c("q_wtr_ext"), c("q_wtr_ext_unc"), keys or ["station_id"], step_seconds=step_seconds)
+    return d.select("*", F.when(model, cum["cum"]).alias("q_wtr_ext_cum"),
+                    F.when(model, cum["cum_unc"]).alias("q_wtr_ext_cum_unc"))
 
 
 def level3_full(spark: SparkSession, folder: str, step: int = 60, count_as: str | None = None) -> DataFrame:

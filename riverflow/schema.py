@@ -18,7 +18,7 @@ MODE_METER = "meter"
 FORMAT_SEPARATORS = {"tx": ",", "csv": ";", "mon": "       "}
 
 # Accepted time layouts of the first field, tried in this order.
-TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd HH:mm:ss.S"]
+TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/MM/dd HH:mm:ss'.0'"]
 
 # Hydrology constants.
 HPA_PER_METRE = 98.2            # hPa of water column per metre of level

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riverflow.functions.numbers import to_number
 from riverflow.functions.timefmt import parse_time
 from riverflow.operators.blocked import DEFAULT_BLOCK
-from riverflow.schema import FORMAT_SEPARATORS, READING_VARIABLES
+from riverflow.schema import FORMAT_SEPARATORS, READING_VARIABLES, TIME_FORMATS
 
 FILE_SETTINGS = ["file_id", "file_format", "skiprows", "columns", "columns_new", "nodata",
                  "last_good_data_line"]
@@ -251,7 +251,7 @@ def dual_layout_readings(lines: DataFrame, files: DataFrame, block: int = DEFAUL
     return c.select("file_id", "line_no", "time", "layout", *values)
 
 
-FLEX_DATE = "yyyy/MM/dd HH:mm:ss.S"
+FLEX_DATE = TIME_FORMATS[-1]
 
 
 def flexible_readings(lines: DataFrame, files: DataFrame, variables: list[str] | None = None,

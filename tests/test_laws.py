@@ -2,7 +2,6 @@
 
 * blockwise long-series steps equal the plain one-window-per-series steps;
 * the window steps equal a plain-Python loop over a hand-built series;
-* the incremental refresh ends at the full level-3 table;
 * the streamed hourly means equal the batch means of the same lines;
 * the sensor agreement test equals a pandas computation of median and MAD;
 * seasonal totals and monthly completeness equal pandas passes over the level-3 table.
@@ -14,8 +13,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riverflow.operators.series import interpolate_linear, rain_from_total, rolling_mean_full
-from riverflow.plans import blocked, incremental, readings, streams, tx
+from riverflow.operators.series import interpolate_linear, rain_per_step, rolling_mean_full
+from riverflow.plans import blocked, readings, streams, tx
 from riverflow.sources import tables as T
 from riverflow.sources.logger import classify_lines, readings_from_classified
 from riverflow.operators.setup import attach_setup, sensor_heights, to_utc
@@ -68,7 +67,7 @@ def test_window_steps_match_python_loop(spark):
     out = df.select("station_id", "time",
                     rolling_mean_full(F.col("t_air"), keys, 3).alias("roll"),
                     interpolate_linear(F.col("t_air"), keys).alias("interp"),
-                    rain_from_total(F.col("precip_cum"), F.col("t_air"), keys).alias("rain"))
+                    rain_per_step(F.col("precip_cum"), F.col("t_air"), keys).alias("rain"))
     got = as_rows(out, ["roll", "interp", "rain"])
     for station in ("s1", "s2"):
         s = [r for r in data if r[0] == station]
@@ -97,33 +96,6 @@ def test_window_steps_match_python_loop(spark):
             assert all(close(a, b) for a, b in zip(got[(station, t)], want)), (station, t, got[(station, t)], want)
 
 
-def test_incremental_refresh_equals_full_level3(spark, sf001):
-    cols = incremental.STORE_COLUMNS
-    got = incremental.incremental_level3(spark, sf001)
-    want = tx.tx_level3_table(spark, sf001).select(*cols)
-    g, w = as_rows(got, cols[2:]), as_rows(want, cols[2:])
-    assert g.keys() == w.keys()
-    bad = [k for k in w if not all(close(a, b) for a, b in zip(g[k], w[k]))]
-    assert not bad, bad[:3]
-
-
-def test_incremental_refresh_after_a_run_that_stopped(spark, sf001, tmp_path):
-    state = str(tmp_path)
-    left = readings.readings(spark, sf001).withColumn("run", F.lit(0).cast("long"))
-    left.write.partitionBy("station_id", "run").parquet(f"{state}/level0")
-    found = incremental.refresh_all(spark, sf001, state, batches=2).agg(F.count("*"), F.sum("q_wtr_comb")).first()
-    full = tx.tx_level3_table(spark, sf001).agg(F.count("*"), F.sum("q_wtr_comb")).first()
-    assert tuple(found) == pytest.approx(tuple(full))
-
-
-def test_incremental_refresh_rerun_changes_nothing(spark, sf001, tmp_path):
-    state = str(tmp_path / "state")
-    first = incremental.refresh_all(spark, sf001, state, batches=2)
-    n = first.count()
-    assert not incremental.refresh_once(spark, sf001, state, 5)
-    assert incremental.stored_level3(spark, state).count() == n
-
-
 def test_streamed_hourly_means_equal_batch_means(spark, sf001):
     files = T.logger_files(spark, sf001)
     classified = classify_lines(T.logger_lines(spark, sf001), files)

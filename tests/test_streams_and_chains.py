@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverflow.operators.masks import stuck_runs, stuck_runs_blocked
-from riverflow.operators.series import RAIN_AT_RESET, rain_from_total
+from riverflow.operators.series import rain_per_step
 from riverflow.plans import audit, config, products_out, readings, tx
 from riverflow.sources import tables as T
 from riverflow.streaming import ingest
@@ -34,7 +34,7 @@ def test_height_comes_from_the_file_that_supplied_the_pressure(spark, tmp_path):
     assert found == [None, pytest.approx(11.0), pytest.approx(21.0), pytest.approx(21.0)]
 
 
-@pytest.mark.parametrize("rule", list(RAIN_AT_RESET))
+@pytest.mark.parametrize("rule", ["use_current", "zero", "nan", "rollover"])
 def test_rain_rules_equal_a_plain_loop(spark, rule):
     totals = [None, 998.0, 999.5, 2.0, 1.95, 1.0, None, 3.0, 3.0, 5.5, 0.5]
     air = [1.0, 1.0, 0.0, 2.0, 2.0, 3.0, 1.0, 1.0, 1.0, -0.1, None]
@@ -46,11 +46,11 @@ def test_rain_rules_equal_a_plain_loop(spark, rule):
             continue
         rain = total - before
         if rain < -0.1:
-            rain = {"counts_total": total, "dry": 0.0, "unknown": None, "wrapped": 1000 - before + total}[rule]
+            rain = {"use_current": total, "zero": 0.0, "nan": None, "rollover": 1000 - before + total}[rule]
         expected.append(None if rain is None else max(rain, 0.0))
     rows = [(i, t, a) for i, (t, a) in enumerate(zip(totals, air))]
     df = spark.createDataFrame(rows, "time int, total double, air double").withColumn("k", F.lit(1))
-    got = df.select("time", rain_from_total(F.col("total"), F.col("air"), ["k"], rule).alias("r")).orderBy("time").collect()
+    got = df.select("time", rain_per_step(F.col("total"), F.col("air"), ["k"], rule).alias("r")).orderBy("time").collect()
     assert [r["r"] for r in got] == [None if e is None else pytest.approx(e) for e in expected]
 
 

@@ -10,7 +10,8 @@ hit the two texts are compared word by word, so a hit alone is no finding.
 The benchmark is a stated query set.  It is read in blocks of a fixed number of words; each block
 is sent to all tasks, which join it with whole documents in place, so documents are never shuffled.
 
-Words are runs of letters, digits and underscores in lower case.  Benchmark items shorter than
+Words are runs of letters, digits and underscores in lower case; in scripts that put no spaces between
+words, each character counts as one.  Benchmark items shorter than
 ``MIN_WORDS`` count over their whole length, and replaced words can hide them from the seeds; those
 with fewer words than the shortest seed are too short to tell from ordinary text and match nothing.
 Null texts match nothing.
@@ -40,7 +41,9 @@ AGREEING_PER_OTHER = round(MIN_SHARE / (1 - MIN_SHARE))
 BLOCK_WORDS = 500_000
 FILTER_BITS = 22
 
-WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 MATCH = [("item_id", T.LongType(), pa.int64()), ("item_word", T.IntegerType(), pa.int32()),
          ("doc_word", T.IntegerType(), pa.int32()), ("words", T.IntegerType(), pa.int32()),
          ("agreeing", T.IntegerType(), pa.int32())]

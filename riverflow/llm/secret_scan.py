@@ -60,9 +60,12 @@ def secrets(texts: pa.Array) -> pa.Array:
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
-    """Contents scanned with the current rules, or None before the first run."""
+    """Contents scanned with the current rules, each once, or None before the first run.
+
+    Runs that overlap in time can both append a content.
+    """
     try:
-        return spark.read.parquet(f"{ledger}/rules={RULES_VERSION}")
+        return spark.read.parquet(f"{ledger}/rules={RULES_VERSION}").groupBy("blob").agg(F.first("found").alias("found"))
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -70,7 +73,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
 
 
 def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataFrame:
-    """Findings of every row of ``versions``: its other columns and ``found``.
+    """Findings of every row of ``versions``: its other columns and ``found``, which replaces an old column of that name.
 
     ``ledger`` is a folder that runs share; this run appends the contents it scanned.  A run
     that fails before its append leaves the ledger as it was.
@@ -86,8 +89,9 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataF
     unseen.select("blob", secrets("suspect").alias("found")) \
         .write.mode("append").parquet(f"{ledger}/rules={RULES_VERSION}")
 
-    paths = versions.withColumn("blob", F.sha2(content, 256)).drop(text)
-    return paths.join(read_ledger(spark, ledger), "blob").drop("blob")
+    others = [versions[c] for c in versions.columns if c.lower() not in (text.lower(), "found")]
+    paths = versions.select(F.struct(*others).alias("path"), F.sha2(content, 256).alias("blob"))
+    return paths.join(read_ledger(spark, ledger), "blob").select("path.*", "found")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

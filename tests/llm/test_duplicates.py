@@ -23,6 +23,13 @@ def smallest_reachable(nodes, linked):
     return group
 
 
+def test_passages_without_spaces_are_found(spark):
+    item = "河流的水位在春季融雪时迅速上升，随后逐渐回落到正常范围。"
+    docs = spark.createDataFrame([(1, f"今天的新闻报道说{item}请注意安全。"), (2, "这是一篇关于山区天气和道路情况的普通文章，没有别的内容。")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(7, 7), (200, 201), (201, 200)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))

@@ -70,6 +70,18 @@ def test_ledger_scans_each_content_once(spark, tmp_path):
     assert secret_scan.read_ledger(spark, ledger).count() == 4
 
 
+def test_contents_appended_twice_count_once(spark, tmp_path):
+    # Made-up secret; the other columns have the names that the scan uses itself.
+    rows = spark.createDataFrame([("a", "token = 'abcdef123'", "old"), ("b", "clean", "old")], "blob string, text string, found string")
+    ledger = str(tmp_path / "ledger")
+    secret_scan.scan_versions(rows, ledger).count()
+    part = f"{ledger}/rules={secret_scan.RULES_VERSION}"
+    spark.read.parquet(part).coalesce(1).write.parquet(f"{tmp_path}/copy")
+    spark.read.parquet(f"{tmp_path}/copy").write.mode("append").parquet(part)
+    found = secret_scan.scan_versions(rows, ledger).collect()
+    assert sorted((r["blob"], len(r["found"])) for r in found) == [("a", 1), ("b", 0)]
+
+
 def test_every_secret_has_a_hint():
     samples = ["API_KEY: zzzzzz", "passwd=hunter22", "f" * 24, "AKIA" + "0" * 16, "-----BEGIN RSA PRIVATE KEY-----",
                "ghp_" + "x" * 36, "xoxb-1234567890", "eyJ" + "a" * 10 + ".eyJ" + "b" * 10 + "." + "c" * 10]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riverflow.sources import tables as T
 
 REQUIRED_KEYS = ["columns", "station_id", "format", "skiprows"]
-INHERITED_KEYS = ["columns", "format", "skiprows", "nodata"]
+# How a file is read that does not say so itself.  Columns and sensor constants have no common value.
+READING_DEFAULTS = {"format": "tx", "skiprows": "0", "nodata": '["NAN"]', "utc_offset": "0"}
 
 
 def sections_from_tables(files: DataFrame, setup: DataFrame) -> DataFrame:
@@ -27,15 +28,6 @@ def sections_from_tables(files: DataFrame, setup: DataFrame) -> DataFrame:
     return a.unionByName(b).filter(F.col("value").isNotNull())
 
 
-def common_reading_defaults(sections: DataFrame) -> DataFrame:
-    """A global section for tables that have none: the most common value of each reading setting.
-
-    Sensor constants are never inherited; those of another site would be wrong.
-    """
-    counts = sections.filter(F.col("key").isin(*INHERITED_KEYS)).groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy("key").agg(F.max_by("value", F.struct("_n", "value")).alias("value"))
-
-
 def effective_setup(sections: DataFrame, globals_: dict[str, str], file_ids: DataFrame) -> DataFrame:
     """Section values win; a global key fills every file that lacks it.
 
@@ -60,10 +52,7 @@ def missing_required(effective: DataFrame, file_ids: DataFrame) -> DataFrame:
 
 def effective_setup_table(spark: SparkSession, folder: str, global_section: dict[str, str] | None = None) -> DataFrame:
     """Effective per-file settings: file values where set, else those of ``global_section``
-    (by default the common reading settings)."""
+    (``READING_DEFAULTS`` unless given)."""
     files, setup = T.logger_files(spark, folder), T.sensor_setup(spark, folder)
     sections = sections_from_tables(files, setup)
-    if global_section is None:
-        # One row per inherited key.
-        global_section = {r["key"]: r["value"] for r in common_reading_defaults(sections).collect()}
-    return effective_setup(sections, global_section, files.select("file_id"))
+    return effective_setup(sections, READING_DEFAULTS if global_section is None else global_section, files.select("file_id"))

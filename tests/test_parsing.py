@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riverflow.functions.timefmt import parse_time
 from riverflow.schema import READING_VARIABLES
 from riverflow.sources.logger import classify_lines, data_line_cutoffs, ingest_readings, line_outcome_counts, read_plan
 
@@ -196,3 +197,10 @@ def test_readings_unique_per_line(spark, sf001):
     from riverflow.plans.readings import ingest_logger_files
     r = ingest_logger_files(spark, sf001)
     assert r.count() == r.select("file_id", "line_no").distinct().count()
+
+
+def test_times_with_part_seconds_are_rejected(spark):
+    texts = ["2024/05/01 10:20:30.0", "2024/05/01 10:20:30.5", "2024/05/01 10:20:30.00", "2024/05/01 10:20:30", "2024-05-01T10:20:30"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time(F.col("t")).alias("t")).collect()
+    at = datetime.datetime(2024, 5, 1, 10, 20, 30)
+    assert [r["t"] for r in found] == [at, None, None, None, at]

@@ -104,6 +104,53 @@ def test_licenses_are_found_and_inherited(spark):
     assert licenses.scan_licenses(files.limit(0), "id").count() == 0
 
 
+# Headers as they stand in source files and licence files, line breaks and comment marks included.
+HEADERS = [
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+    ("GPL-3.0", "/* SPDX-License-Identifier: GPL-3.0-or-later */"),
+    (None, "# SPDX-License-Identifier: Zlib"),
+    ("MIT", "This file is released under the MIT license"),
+    ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2019 Someone\n"),
+    ("GPL-3.0", "# This file is part of gauge.\n#\n# gauge is free software: you can redistribute it and/or modify\n"
+                "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, "
+                "either version 3 of the License, or\n# (at your option) any later version.\n#\n# It is distributed in the hope"),
+    ("GPL-2.0", " * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU "
+                "General Public License\n * as published by the Free Software Foundation; either version 2\n * of the License, "
+                "or (at your option) any later version.\n"),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Preamble"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n"),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License version 3"),
+    ("Apache-2.0", "Copyright 2020 Someone\n\nLicensed under the Apache License, Version 2.0 (the \"License\");\nyou may not "
+                   "use this file except in compliance with the License.\nYou may obtain a copy of the License at"),
+    ("Apache-2.0", "    Apache License\n    Version 2.0, January 2004\n    http://www.apache.org/licenses/\n"),
+    ("BSD-3-Clause", "Copyright (c) 2011, Someone\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with "
+                     "or without\nmodification, are permitted provided that the following conditions are met:\n\n3. Neither the name "
+                     "of Someone nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis "
+                     "software without specific prior written permission.\n"),
+    ("BSD-2-Clause", "Copyright (c) 2011, Someone\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with "
+                     "or without\nmodification, are permitted provided that the following conditions are met:\n"),
+    ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL "
+                "was not distributed */"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, "
+            "provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("Proprietary", "Copyright 2020 Someone. All rights reserved."),
+    (None, "students of the university need a license to drive, said the mayor"),
+    (None, ""),
+]
+
+
+@pytest.mark.parametrize("others", [0, 3000])
+def test_usual_headers_are_known_in_corpora_of_any_size(spark, others):
+    schema = "id long, path string, text string"
+    filler = spark.range(others).select(F.col("id") + 100, F.concat(F.lit("o/"), "id"), F.concat(
+        F.lit("this is the file of water level number "), "id",
+        F.when(F.col("id") % 3 == 0, ". Released under the MIT License.").otherwise("")))
+    files = spark.createDataFrame([(i, f"{i}/x.c", text) for i, (_, text) in enumerate(HEADERS)], schema).union(filler)
+    found = {r["id"]: r["license"] for r in licenses.scan_licenses(files, "id").where("id < 100").collect()}
+    assert found == {i: name for i, (name, _) in enumerate(HEADERS)}
+
+
 def test_pipeline_takes_odd_rows_and_extra_columns(spark, tmp_path):
     import corpus_pipeline
 

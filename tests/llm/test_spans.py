@@ -43,6 +43,7 @@ def test_checksums_and_context_decide_the_other_kinds():
         return [s["kind"] for s in personal_data.find_spans(text)]
     assert kinds("IBAN GB82 WEST 1234 5698 7654 32") == ["iban"]
     assert kinds("IBAN GB82 WEST 1234 5698 7654 33") == []
+    assert kinds("BE68 5390 0754 7034 IS MINE, GB82WEST12345698765432 DE89 3704 0044 0532 0130 00") == ["iban"] * 3
     assert kinds("call 555-010-9999 now") == ["phone_national"] and kinds("part 555-010-9999 now") == []
     assert kinds("x" * 300_000) == [] and kinds("1" * 300_000) == []
     assert personal_data.redact("to a@b.cd!", personal_data.find_spans("to a@b.cd!")) == "to <EMAIL>!"

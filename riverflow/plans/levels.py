@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow import schema as S
 from riverflow.functions import hydro
 from riverflow.operators.combine import coalesce_sensors
 from riverflow.operators.masks import flagged_variables, mask_intervals
+from riverflow.operators.medians import exact_median
 from riverflow.operators.series import (interpolate_linear, rain_per_step, rolling_mean_full,
                                         season_cumsum)
 from riverflow.functions.timefmt import season_of
 from riverflow.plans import tx
+from riverflow.session import kept
 from riverflow.sources import tables as T
 from riverflow.sources.flags import parse_flags
 from riverflow.sources.met import drop_skip_columns, met_series
@@ -186,21 +188,25 @@ def level_quantiles(spark: SparkSession, folder: str, step: int = 10, accuracy:
 # ---- sensor agreement ------------------------------------------------------------------------
 
 def _pair(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
+    """Both levels and their difference d, stored because the centre of d takes several passes."""
     l1 = tx.tx_level1_table(spark, folder, step)
-    return l1.select("station_id", "time", "h_wtr_1", "h_wtr_2", "t_air",
-                     (F.col("h_wtr_1") - F.col("h_wtr_2")).alias("d"))
+    return kept(l1.select("station_id", "time", "h_wtr_1", "h_wtr_2", "t_air",
+                          (F.col("h_wtr_1") - F.col("h_wtr_2")).alias("d")), "sensor-pairs")
 
 
 def _centre(pair: DataFrame, exact: bool = True, accuracy: int = 20000) -> DataFrame:
     """Per station: median of d and the median absolute deviation from it, plus mean and std."""
-    valid = pair.filter(F.col("d").isNotNull())
-    med = (lambda c: F.median(c)) if exact else (lambda c: F.percentile_approx(c, 0.5, accuracy))
-    first = valid.groupBy("station_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.avg("d").alias("mean"), med(F.col("d")).alias("median"),
-        F.stddev_pop("d").alias("std"))
-    second = (valid.join(first.select("station_id", "median"), "station_id")
-                   .groupBy("station_id").agg(med(F.abs(F.col("d") - F.col("median"))).alias("mad")))
-    return first.join(second, "station_id")
+    d, more = F.col("d"), (F.avg("d").alias("mean"), F.stddev_pop("d").alias("std"))
+
+    def median(rows: DataFrame, value: Column, *more: Column) -> DataFrame:
+        if exact:
+            return exact_median(rows, "station_id", value, *more)
+        return rows.where(value.isNotNull()).groupBy("station_id").agg(
+            F.count(value).cast("long").alias("n"), F.percentile_approx(value, 0.5, accuracy).alias("median"), *more)
+    first = median(pair, d, *more)
+    apart = pair.select("station_id", "d").join(first.select("station_id", "median"), "station_id") \
+        .select("station_id", F.abs(d - F.col("median")).alias("apart"))
+    return first.join(median(apart, F.col("apart")).select("station_id", F.col("median").alias("mad")), "station_id")
 
 
 def sensor_pair_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,14 +118,20 @@ def _last_kept_line(d: DataFrame) -> DataFrame:
             .select("file_id", F.element_at(F.array_sort("_lines"), c("_left").cast("int")).alias("cut_line")))
 
 
-def data_line_limits(data_lines: DataFrame, files: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per file of which only the first data lines count: ``data_cap`` and, once reached, ``cut_line``."""
+def last_kept_of_pieces(pieces: DataFrame, caps: DataFrame) -> DataFrame:
+    """``cut_line`` per file whose data lines arrived in pieces ``(file_id, block, n, line_nos)``.
+
+    Only the counts are summed over all blocks; line numbers are read of the block where the cap falls.
+    ``caps`` holds ``(file_id, data_cap)``; files with fewer data lines than their cap get no row.
+    """
     c = F.col
-    caps = files.filter(c("last_good_data_line").isNotNull()) \
-        .select("file_id", (c("last_good_data_line") - c("skiprows")).cast("long").alias("data_cap"))
-    capped = data_lines.select("file_id", "line_no", F.floor(c("line_no") / F.lit(block)).cast("long").alias("_blk")) \
-        .join(caps, "file_id")
-    return caps.join(_last_kept_line(capped), "file_id", "left")
+    counts = pieces.groupBy("file_id", "block").agg(F.sum("n").alias("n")).join(caps, "file_id")
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    at = counts.withColumn("left", c("data_cap") - F.coalesce(F.sum("n").over(earlier), F.lit(0))) \
+        .filter((c("left") >= 1) & (c("left") <= c("n"))).select("file_id", "block", c("left").cast("int").alias("left"))
+    return pieces.drop("n").join(at, ["file_id", "block"]).groupBy("file_id", "left") \
+        .agg(F.array_sort(F.flatten(F.collect_list("line_nos"))).alias("all")) \
+        .select("file_id", F.element_at("all", c("left")).alias("cut_line"))
 
 
 def beyond_limit(data_cap: Column, line_no: Column, cut_line: Column) -> Column:

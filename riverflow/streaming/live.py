@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import add_hours, floor_minutes
 from riverflow.operators.arrivals import with_arrival
-from riverflow.operators.blocked import running_max_before
+from riverflow.operators.blocked import DEFAULT_BLOCK, running_max_before
 from riverflow.operators.segments import segment_levels
 from riverflow.operators.setup import attach_setup, corrected_readings, sensor_heights, to_utc
 from riverflow.plans import tx
@@ -23,7 +23,7 @@ from riverflow.plans.readings import ensure_columns
 from riverflow.sinks.files import write_partitioned_parquet
 from riverflow.sources import tables as T
 from riverflow.sources.flags import parse_flags
-from riverflow.sources.logger import (beyond_limit, classify_lines, data_line_limits, ingest_readings,
+from riverflow.sources.logger import (beyond_limit, classify_lines, ingest_readings, last_kept_of_pieces,
                                       readings_from_classified)
 from riverflow.streaming.ingest import table_stream
 
@@ -31,7 +31,10 @@ LEVELS = ["h_wtr_1", "h_wtr_2", "h_wtr_3"]
 HOUR_KEYS = ["station_id", "month", "hour"]
 DISCHARGE = ["h_wtr_comb", "q_wtr_comb", "q_wtr_comb_unc"]
 ARRIVED_LINE = ("station_id string, file_id string, line_no bigint, time timestamp_ntz, hour timestamp_ntz, setup_id bigint, "
-                "period int, utc_offset int, parsed boolean, month date, " + ", ".join(f"{h} double" for h in LEVELS))
+                "period int, utc_offset int, month date, " + ", ".join(f"{h} double" for h in LEVELS))
+# Data lines of one batch in one block of line numbers, for files of which only the first data lines count.
+COUNTED = "station_id string, file_id string, block bigint, n bigint, line_nos array<bigint>, hours array<timestamp_ntz>"
+LIMIT = "file_id string, cut_line bigint"
 LIVE_HOUR = "station_id string, month date, hour timestamp_ntz, n_lines bigint, " + ", ".join(f"{v} double" for v in DISCHARGE)
 PIECE = "file_id string, first_line bigint, last_line bigint, received_at timestamp_ntz"
 LATE_LINE = "station_id string, file_id string, line_no bigint, time timestamp_ntz, lag_hours double"
@@ -62,33 +65,54 @@ def run_live_discharge(spark: SparkSession, lines: DataFrame, files: DataFrame,
 
     A new line revises its hour however late it comes.  In a file of which only the first
     data lines count, a line that arrives late can push later lines out, so the hours of
-    the lines beyond the limit are revised too.  Arrived lines are stored by month, so a
-    batch reads the months that it touches.
+    the lines beyond the limit are revised too.  Data lines are counted once, per file and
+    block of line numbers, and the last line that counts is stored per file, so a batch only
+    looks at the limits of its own files.  Arrived lines are stored by month, so a batch reads
+    the months that it touches.
     """
     heights = sensor_heights(setup)
     unlimited = files.withColumn("last_good_data_line", F.lit(None).cast("long"))
-    arrived, hours = f"{state_dir}/lines", f"{state_dir}/hours"
+    caps = files.filter("last_good_data_line IS NOT NULL") \
+        .select("file_id", (F.col("last_good_data_line") - F.col("skiprows")).cast("long").alias("data_cap"))
+    arrived, hours, counted, cuts = [f"{state_dir}/{name}" for name in ("lines", "hours", "counted", "limits")]
+
+    def limits(batch_id: int) -> DataFrame:
+        """The cap of every file that has one and, once reached, its last line that counts, as of a batch."""
+        newest = _until(spark, cuts, LIMIT, batch_id).groupBy("file_id").agg(F.max_by("cut_line", "batch").alias("cut_line"))
+        return caps.join(newest, "file_id", "left")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch, unlimited)
         levels = corrected_readings(attach_setup(readings_from_classified(classified), heights))
         hour = floor_minutes(add_hours(F.col("time"), F.col("utc_offset")), 60)
         parsed = levels.select("station_id", "file_id", "line_no", "time", hour.alias("hour"), "setup_id", "period",
-                               "utc_offset", F.lit(True).alias("parsed"), F.trunc(hour, "month").alias("month"), *LEVELS)
+                               "utc_offset", F.trunc(hour, "month").alias("month"), *LEVELS)
+        _append(parsed, arrived, batch_id, ["month"])
         # Data lines that give no reading still count towards the limit of their file.
-        others = classified.filter(F.col("kind").isin("data", "rejected")) \
-            .select("station_id", "file_id", "line_no").join(parsed.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
-        _append(parsed.unionByName(others.withColumn("parsed", F.lit(False)), allowMissingColumns=True), arrived, batch_id, ["month"])
+        lines_of_capped = classified.filter(F.col("kind").isin("data", "rejected")).select("station_id", "file_id", "line_no") \
+            .join(caps, "file_id", "left_semi").join(parsed.select("file_id", "line_no", "hour"), ["file_id", "line_no"], "left")
+        block = F.floor(F.col("line_no") / DEFAULT_BLOCK).alias("block")
+        _append(lines_of_capped.groupBy("station_id", "file_id", block).agg(
+            F.count("line_no").alias("n"), F.collect_list("line_no").alias("line_nos"),
+            F.collect_set("hour").alias("hours")), counted, batch_id)
+
+        pieces = _until(spark, counted, COUNTED, batch_id)
+        of_batch = pieces.join(pieces.filter(F.col("batch") == batch_id).select("file_id").distinct(), "file_id", "left_semi")
+        _append(last_kept_of_pieces(of_batch.select("file_id", "block", "n", "line_nos"), caps), cuts, batch_id)
+        now, before = limits(batch_id), limits(batch_id - 1).select("file_id", F.col("cut_line").alias("cut_before"))
+        moved = now.join(before, "file_id").filter(~F.col("cut_line").eqNullSafe(F.col("cut_before")))
+        # Blocks from the new limit up to the earlier one; some of their hours may turn out unchanged.
+        pushed_out = of_batch.join(moved, "file_id") \
+            .filter((F.col("block") >= F.floor(F.col("cut_line") / DEFAULT_BLOCK))
+                    & F.coalesce(F.col("block") <= F.floor(F.col("cut_before") / DEFAULT_BLOCK), F.lit(True))) \
+            .select("station_id", F.explode("hours").alias("hour")).withColumn("month", F.trunc("hour", "month"))
 
         known = _until(spark, arrived, ARRIVED_LINE, batch_id)
         new = known.filter(F.col("batch") == batch_id)
-        limits = data_line_limits(known, files)
+        touched = new.select(*HOUR_KEYS).unionByName(pushed_out.select(*HOUR_KEYS)).distinct()
         beyond = beyond_limit(F.col("data_cap"), F.col("line_no"), F.col("cut_line"))
-        limits_of_batch = limits.join(new.select("file_id").distinct(), "file_id", "left_semi")
-        pushed_out = known.join(limits_of_batch, "file_id").filter(beyond)
-        touched = new.select(*HOUR_KEYS).unionByName(pushed_out.select(*HOUR_KEYS)).filter("hour IS NOT NULL").distinct()
-        of_hours = known.filter("parsed").join(touched, HOUR_KEYS, "left_semi")
-        valid = of_hours.join(limits, "file_id", "left").filter(~beyond)
+        of_hours = known.join(touched, HOUR_KEYS, "left_semi")
+        valid = of_hours.join(now, "file_id", "left").filter(~beyond)
         l1 = segment_levels(valid, files, [60], LEVELS, corrected=False, count_as="n_lines", keep_empty=False)
         l2 = tx.level2_from_level1(ensure_columns(l1.drop("resolution"), tx.LEVEL1_VARIABLES), flags, stations)
         l3 = tx.level3_from_level2(l2, files).withColumnRenamed("time", "hour").withColumn("month", F.trunc("hour", "month"))

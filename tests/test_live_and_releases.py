@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riverflow.operators.arrivals import LINES_PER_BLOCK, with_arrival
 from riverflow.plans import outages, readings, release, revision, tx
+from riverflow.sources.logger import last_kept_of_pieces
 from riverflow.sources import tables as T
 from riverflow.sources import text_files
 from riverflow.sources.flags import parse_flags
@@ -165,3 +166,18 @@ def test_text_files_of_any_split_size(spark, tmp_path):
     stored = spark.read.parquet(paths["readings"])
     assert sorted((r["line_no"], r["batt_v"]) for r in stored.collect()) == [(i + 2, float(i)) for i in range(300)]
     assert [r["file_id"] for r in text_files.missing_files(spark, str(folder), files).collect()] == ["lost.txt"]
+
+
+def test_last_line_that_counts_of_files_in_pieces(spark):
+    draw, block, files, pieces = random.Random(3), 10, {}, []
+    for f in range(40):
+        numbers = sorted(draw.sample(range(1, 200), draw.randint(1, 60)))
+        files[str(f)] = (draw.choice([-1, 0, 1, 5, 10, 30, 60, len(numbers)]), numbers)
+        parts = {}
+        for n in numbers:
+            parts.setdefault((n // block, draw.randint(1, 3)), []).append(n)
+        pieces += [(str(f), b, len(some), some[::-1]) for (b, _), some in parts.items()]
+    caps = spark.createDataFrame([(f, cap) for f, (cap, _) in files.items()] + [("none", 3)], "file_id string, data_cap long")
+    found = last_kept_of_pieces(spark.createDataFrame(pieces, "file_id string, block long, n long, line_nos array<long>"), caps)
+    assert {r["file_id"]: r["cut_line"] for r in found.collect()} == {
+        f: numbers[cap - 1] for f, (cap, numbers) in files.items() if 1 <= cap <= len(numbers)}

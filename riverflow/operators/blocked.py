@@ -25,15 +25,21 @@ def running_sum(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
 
     ``pos`` must be numeric and unique within the keys.
     """
+    return running_sums(df, keys, pos, {out: value}, block)
+
+
+def running_sums(df: DataFrame, keys: list[str], pos: str, values: dict[str, str],
+                 block: int = DEFAULT_BLOCK) -> DataFrame:
+    """:func:`running_sum` of several columns at once; ``values`` maps each new column to the one it sums."""
     d = df.withColumn("_blk", _block(F.col(pos), block))
-    totals = d.groupBy(*keys, "_blk").agg(F.sum(value).alias("_bsum"))
+    totals = d.groupBy(*keys, "_blk").agg(*[F.sum(v).alias(f"_sum_{out}") for out, v in values.items()])
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off"))
+    offsets = totals.select(*keys, "_blk", *[F.coalesce(F.sum(f"_sum_{out}").over(before), F.lit(0)).alias(f"_off_{out}") for out in values])
     inside = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_in", F.sum(value).over(inside))
+    d = d.withColumns({f"_in_{out}": F.sum(v).over(inside) for out, v in values.items()})
     return (d.join(offsets, [*keys, "_blk"])
-             .withColumn(out, F.col("_off") + F.col("_in"))
-             .drop("_blk", "_off", "_in"))
+             .withColumns({out: F.col(f"_off_{out}") + F.col(f"_in_{out}") for out in values})
+             .drop("_blk", *[f"_{part}_{out}" for out in values for part in ("off", "in")]))
 
 
 def running_max_before(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
@@ -73,15 +79,24 @@ def with_row_blocks(df: DataFrame, keys: list[str], pos: str, rows: int, halo: i
                     time_block: int = DEFAULT_BLOCK) -> DataFrame:
     """Number rows within keys by ``pos`` and cut them into blocks of ``rows`` rows.
 
-    Adds ``_rn`` (1-based row number), ``_rb`` (row block) and ``_halo``.  The last
-    ``halo`` rows of every block are repeated in the next block with ``_halo`` true,
-    so a window looking back up to ``halo`` rows sees exactly the rows the plain
+    Adds ``_rn`` (1-based row number), ``_rb`` (row block) and ``_halo`` (see :func:`with_halo`).
+    """
+    return with_halo(row_blocks(df, keys, pos, rows, time_block), rows, halo)
+
+
+def row_blocks(df: DataFrame, keys: list[str], pos: str, rows: int, time_block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Number rows within keys by ``pos`` (``_rn``, from 1) and cut them into blocks of ``rows`` rows (``_rb``)."""
+    return row_index(df, keys, pos, "_rn", time_block).withColumn("_rb", _block(F.col("_rn") - 1, rows))
+
+
+def with_halo(df: DataFrame, rows: int, halo: int) -> DataFrame:
+    """Repeat the last ``halo`` rows of every row block in the next block, with ``_halo`` true.
+
+    A window looking back up to ``halo`` rows then sees exactly the rows the plain
     window would, while each task holds at most ``rows + halo`` rows.
     """
     if halo >= rows:
         raise ValueError("block must hold more rows than the look-back")
-    d = row_index(df, keys, pos, "_rn", time_block)
-    d = d.withColumn("_rb", F.floor((F.col("_rn") - 1) / F.lit(rows)).cast("long"))
     tail = (F.col("_rn") - 1) % F.lit(rows) >= F.lit(rows - halo)
-    copies = d.filter(tail).withColumn("_rb", F.col("_rb") + 1).withColumn("_halo", F.lit(True))
-    return d.withColumn("_halo", F.lit(False)).unionByName(copies)
+    places = F.when(tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    return df.select("*", F.explode(places).alias("_halo")).withColumn("_rb", F.col("_rb") + F.col("_halo").cast("long"))

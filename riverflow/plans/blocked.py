@@ -13,18 +13,46 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverflow import schema as S
-from riverflow.operators.blocked import running_sum, with_row_blocks
+from riverflow.functions import hydro
+from riverflow.functions.timefmt import season_of
+from riverflow.operators.blocked import row_blocks, running_sum, running_sums, with_halo, with_row_blocks
 from riverflow.operators.series import interpolate_linear, rain_per_step, rolling_mean_full
 from riverflow.operators.masks import stuck_runs
 from riverflow.plans import tx
+from riverflow.session import kept
+from riverflow.sources import tables as T
+from riverflow.sources.flags import parse_flags
 
 DAY_US = 86_400_000_000
+KEYS = ["station_id"]
 
 
 def _secs(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp")) / F.lit(1e6)
 
 
+def interpolated(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """:func:`interpolate_linear` over the row blocks of ``df``: neighbours inside the block, else from the
+    nearest block that has a value."""
+    c, blocks = F.col, [*keys, "_rb"]
+    point = F.when(c(value).isNotNull(), F.struct(c("time").alias("t"), c(value).alias("v")))
+    back = Window.partitionBy(*blocks).orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
+    forward = Window.partitionBy(*blocks).orderBy(c("_rn").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    d = df.select("*", F.last(point, ignorenulls=True).over(back).alias("_prev_in"),
+                  F.last(point, ignorenulls=True).over(forward).alias("_next_in"))
+    place = F.when(point.isNotNull(), c("_rn"))
+    ends = df.groupBy(*blocks).agg(F.min_by(point, place).alias("_first"), F.max_by(point, place).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(c("_rb").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*blocks, F.last("_last", ignorenulls=True).over(before).alias("_prev_out"),
+                       F.last("_first", ignorenulls=True).over(after).alias("_next_out"))
+    last, following = F.coalesce("_prev_in", "_prev_out"), F.coalesce("_next_in", "_next_out")
+    share = (_secs(c("time")) - _secs(last["t"])) / (_secs(following["t"]) - _secs(last["t"]))
+    return d.join(ends, blocks, "left") \
+        .withColumn(out, F.coalesce(c(value), last["v"] + (following["v"] - last["v"]) * share)) \
+        .drop("_prev_in", "_next_in", "_prev_out", "_next_out")
+
+
 def blocked_steps(df: DataFrame, keys: list[str], rows: int = 4096, n: int = S.ROLLING_ROWS,
                   threshold: int = 5, time_block_days: int = 30) -> DataFrame:
     """Rolling mean, interpolation and rain of ``t_air``/``precip_cum`` and stuck-run mask of
@@ -47,24 +75,7 @@ def blocked_steps(df: DataFrame, keys: list[str], rows: int = 4096, n: int = S.R
                        "_new": F.when(first, F.lit(1)).otherwise(c("_new"))})
     own = b.filter(~c("_halo")).drop("_halo")
 
-    # Interpolation: neighbours inside the block, else from the nearest block that has a value.
-    point = F.when(c("t_air").isNotNull(), F.struct(c("time").alias("t"), c("t_air").alias("v")))
-    back = w.rowsBetween(Window.unboundedPreceding, 0)
-    fwd = Window.partitionBy(*bk).orderBy(c("_rn").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    own = own.select("*", F.last(point, ignorenulls=True).over(back).alias("_prev_in"),
-                     F.last(point, ignorenulls=True).over(fwd).alias("_next_in"))
-    ends = own.groupBy(*bk).agg(F.min_by(point, F.when(point.isNotNull(), c("_rn"))).alias("_first"),
-                                F.max_by(point, F.when(point.isNotNull(), c("_rn"))).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy(c("_rb").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select(*bk, F.last("_last", ignorenulls=True).over(before).alias("_prev_out"),
-                       F.last("_first", ignorenulls=True).over(after).alias("_next_out"))
-    own = own.join(ends, bk, "left")
-    prev = F.coalesce(c("_prev_in"), c("_prev_out"))
-    nxt = F.coalesce(c("_next_in"), c("_next_out"))
-    frac = (_secs(c("time")) - _secs(prev["t"])) / (_secs(nxt["t"]) - _secs(prev["t"]))
-    own = own.withColumn("t_interp", F.when(c("t_air").isNotNull(), c("t_air"))
-                         .otherwise(prev["v"] + (nxt["v"] - prev["v"]) * frac))
+    own = interpolated(own, keys, "t_air", "t_interp")
 
     # Stuck runs: run ids by an exact blockwise running count of run starts.
     own = running_sum(own, keys, "_rn", "_new", "_run", rows)
@@ -90,3 +101,42 @@ def long_series_steps(spark: SparkSession, folder: str, station_id: str = "gauge
     """Blockwise window steps on the busiest station's 10-minute level 1."""
     l1 = tx.tx_level1_table(spark, folder, step).filter(F.col("station_id") == station_id)
     return blocked_steps(l1.select("station_id", "time", "t_air", "precip_cum", "p_wtr_1"), ["station_id"], rows)
+
+
+def level2_in_blocks(l1: DataFrame, flags: DataFrame, stations: DataFrame, rows: int = 4096,
+                     time_block_days: int = 30) -> DataFrame:
+    """:func:`tx.level2_from_level1` with every station's series split into blocks of ``rows`` rows.
+
+    Keeps the row number as ``_rn``.
+    """
+    c, within = F.col, [*KEYS, "_rb"]
+    d = tx.station_values(l1, flags, stations).withColumn("_us", F.unix_micros(c("time").cast("timestamp")))
+    d = interpolated(row_blocks(d, KEYS, "_us", rows, time_block_days * DAY_US), KEYS, "t_air_comb", "t_air_interp")
+    d = with_halo(d, rows, S.ROLLING_ROWS - 1).withColumns({
+        "t_air_smooth": rolling_mean_full(c("t_air_interp"), within, time_col="_rn"),
+        "rain_amount": rain_per_step(c("precip_cum"), c("t_air"), within, time_col="_rn")})
+    return d.filter(~c("_halo")).withColumn("t_air_pos", hydro.positive_part(c("t_air_smooth"))).drop("_us", "_rb", "_halo")
+
+
+def level3_in_blocks(l1: DataFrame, flags: DataFrame, stations: DataFrame, files: DataFrame, rows: int = 4096) -> DataFrame:
+    """:func:`tx.level3_from_level2` with every station's series split; season sums are carried from block to block.
+
+    ``l1`` is read several times, so it should be stored.
+    """
+    c = F.col
+    d = tx.discharges(level2_in_blocks(l1, flags, stations, rows), files)
+    d = d.withColumns({"_season": season_of(c("time")), "_ext": F.coalesce("q_wtr_ext", F.lit(0.0)),
+                       "_unc": F.coalesce("q_wtr_ext_unc", F.lit(0.0))})
+    d = running_sums(kept(d, "level3-blocks"), [*KEYS, "_season"], "_rn", {"_sum_ext": "_ext", "_sum_unc": "_unc"}, rows)
+    modelled = F.coalesce(c("temp_model"), F.lit(False))
+    return d.withColumns({
+        "q_wtr_ext_cum": F.when(modelled, hydro.month_between(c("time"), 5, 10, hydro.to_km3(c("_sum_ext")))),
+        "q_wtr_ext_cum_unc": F.when(modelled, hydro.month_between(c("time"), 5, 9, hydro.to_km3(c("_sum_unc")))),
+    }).drop("_rn", "_season", "_ext", "_unc", "_sum_ext", "_sum_unc")
+
+
+def long_series_level3(spark: SparkSession, folder: str, step: int = 60, rows: int = 4096) -> DataFrame:
+    """Level 3 of every station where no task holds a station's whole series; equals :func:`tx.tx_level3_table`."""
+    l1 = kept(tx.tx_level1_table(spark, folder, step), "level1-blocks")
+    return level3_in_blocks(l1, parse_flags(T.quality_flags(spark, folder)), T.stations(spark, folder),
+                            T.logger_files(spark, folder), rows).select(*tx.LEVEL3_COLUMNS)

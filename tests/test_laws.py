@@ -10,12 +10,15 @@
 import datetime
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riverflow.operators.series import interpolate_linear, rain_per_step, rolling_mean_full
 from riverflow.plans import blocked, readings, streams, tx
 from riverflow.sources import tables as T
+from riverflow.session import kept
+from riverflow.sources.flags import parse_flags
 from riverflow.sources.logger import classify_lines, readings_from_classified
 from riverflow.operators.setup import attach_setup, sensor_heights, to_utc
 from riverflow.streaming.ingest import hourly_means
@@ -60,6 +63,18 @@ def test_blocked_steps_equal_plain_steps(spark, rows):
     assert not bad, bad[:3]
 
 
+def test_level3_in_blocks_equals_whole_series(spark, sf001):
+    l1 = kept(tx.tx_level1_table(spark, sf001), "laws-level1")
+    flags, stations, files = parse_flags(T.quality_flags(spark, sf001)), T.stations(spark, sf001), T.logger_files(spark, sf001)
+    plain = tx.level3_from_level2(tx.level2_from_level1(l1, flags, stations), files)
+    cols = [c for c in plain.columns if c not in ("station_id", "time")]
+    got, want = (df.select("station_id", "time", *cols).toPandas().set_index(["station_id", "time"]).sort_index()
+                 for df in (blocked.level3_in_blocks(l1, flags, stations, files, rows=250), plain))
+    assert want["q_wtr_ext_cum"].notna().any() and want.groupby("station_id").size().max() > 500
+    pd.testing.assert_frame_equal(got, want, check_dtype=False, rtol=1e-9, atol=1e-9)
+    assert blocked.level3_in_blocks(l1.limit(0), flags, stations, files).count() == 0
+
+
 def test_window_steps_match_python_loop(spark):
     data = built_series()
     df = spark.createDataFrame(data, SERIES_SCHEMA)

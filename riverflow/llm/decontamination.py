@@ -9,12 +9,12 @@ hit the two texts are compared word by word, so a hit alone is no finding.
 
 The benchmark is a stated query set.  It is read in blocks of a fixed number of words; each block
 is sent to all tasks, which join it with whole documents in place, so documents are never shuffled.
+The driver keeps the hashes of all blocks, some 60 bytes a word, until the documents are searched.
 
 Words are runs of letters, digits and underscores in lower case; in scripts that put no spaces between
 words, each character counts as one.  Benchmark items shorter than
-``MIN_WORDS`` count over their whole length, and replaced words can hide them from the seeds; those
-with fewer words than the shortest seed are too short to tell from ordinary text and match nothing.
-Null texts match nothing.
+``MIN_WORDS`` count over their whole length, also with replaced words; those of ``SHORTEST_ITEM`` words
+only word for word.  Shorter ones can't be told from ordinary text and match nothing, nor do null texts.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ from riverflow.llm import shared
 from riverflow.sources.tables import read_table
 
 SEEDS = ("111111", "11101011", "101100111", "1100010111")
+# Runs of words that seed the items of fewer than MIN_WORDS words.
+RUNS = ("111", "1111", "11111")
 MIN_WORDS = 12
+SHORTEST_ITEM = 5
 MIN_SHARE = 0.8
 # At least MIN_SHARE of the words agree where the agreeing ones are this many times the others.
 AGREEING_PER_OTHER = round(MIN_SHARE / (1 - MIN_SHARE))
@@ -66,6 +69,20 @@ def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
     return mixed
 
 
+def seed_places(words: int, seed: str) -> np.ndarray:
+    """Positions in an item of so many words whose ``seed`` is looked up in the documents.
+
+    A short item is cut into one run more than it may have replaced words, so one run is always whole.
+    """
+    if words >= MIN_WORDS:
+        return np.arange(words - len(seed) + 1) if seed in SEEDS else np.array([], int)
+    if words < SHORTEST_ITEM:
+        return np.array([], int)
+    replaced = words // (AGREEING_PER_OTHER + 1) if words > SHORTEST_ITEM else 0
+    runs = np.array_split(np.arange(words), replaced + 1)
+    return np.array([run[0] for run in runs if seed == "1" * len(run)], int)
+
+
 def longest_passage(agree: np.ndarray, least: int) -> tuple[int, int] | None:
     """Start and end of the longest stretch of at least ``least`` words of which ``MIN_SHARE`` agree.
 
@@ -96,10 +113,12 @@ class BenchmarkBlock:
         self.starts = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(int)
         self.words = np.concatenate([np.array([], np.uint64), *words])
         self.seeds = []
-        for seed in SEEDS:
-            hashes = [seed_hashes(w, seed) for w in words]
-            at = np.concatenate([np.array([], int), *[s + np.arange(len(h)) for s, h in zip(self.starts, hashes)]])
-            hashes = np.concatenate([np.array([], np.uint64), *hashes])
+        for seed in (*SEEDS, *RUNS):
+            places = [seed_places(len(w), seed) for w in words]
+            hashes = np.concatenate([np.array([], np.uint64), *[seed_hashes(w, seed)[p] for w, p in zip(words, places) if len(p)]])
+            at = np.concatenate([np.array([], int), *[s + p for s, p in zip(self.starts, places)]])
+            if not len(at):
+                continue
             order = np.argsort(hashes, kind="stable")
             present = np.zeros(1 << FILTER_BITS, bool)
             present[hashes >> np.uint64(64 - FILTER_BITS)] = True
@@ -145,7 +164,7 @@ class BenchmarkBlock:
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkBlock]:
-    """Read ``(item_id, text)`` in blocks of about ``BLOCK_WORDS`` words, never all at once."""
+    """Read ``(item_id, text)`` in blocks of about ``BLOCK_WORDS`` words."""
     ids, texts, size = [], [], 0
     for row in benchmark.where(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
         ids.append(row["item_id"])

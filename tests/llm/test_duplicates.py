@@ -120,6 +120,19 @@ def test_passages_are_found_wherever_words_were_replaced():
     assert not block.matches(" ".join(item[:9] + ["other"] * 3))
 
 
+def test_short_items_are_found_whole_wherever_words_were_replaced():
+    filler = "some other words stand around it here"
+    for n in range(3, 12):
+        words = [f"w{i}" for i in range(n)]
+        block = decontamination.BenchmarkBlock([1], [" ".join(words)])
+        allowed = n // 5 if n > 5 else 0
+        for k in range(4):
+            for places in itertools.combinations(range(n), k):
+                text = " ".join("new" if i in places else w for i, w in enumerate(words))
+                assert bool(block.matches(f"{filler} {text} {filler}")) == (n >= 5 and k <= allowed), (n, places)
+        assert not block.matches(f"{filler} {' '.join(words[:-2])}")
+
+
 def test_seeds_hit_every_pair_of_substitutions():
     n = decontamination.MIN_WORDS
     for a in range(n):

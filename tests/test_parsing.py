@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riverflow.functions.timefmt import parse_time
+from riverflow.functions.timefmt import parse_line_time, parse_time
 from riverflow.schema import READING_VARIABLES
 from riverflow.sources.logger import classify_lines, data_line_cutoffs, ingest_readings, line_outcome_counts, read_plan
 
@@ -204,3 +204,23 @@ def test_times_with_part_seconds_are_rejected(spark):
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time(F.col("t")).alias("t")).collect()
     at = datetime.datetime(2024, 5, 1, 10, 20, 30)
     assert [r["t"] for r in found] == [at, None, None, None, at]
+
+
+def test_lines_are_not_gathered_by_file(spark, tables, tmp_path):
+    """Stored settings and cut-off lines are sent to the lines, which are neither sorted nor dealt out by file."""
+    for name, table in zip(("lines", "files"), tables):
+        table.write.parquet(f"{tmp_path}/{name}")
+    lines, files = spark.read.parquet(f"{tmp_path}/lines"), spark.read.parquet(f"{tmp_path}/files")
+    plan = ingest_readings(lines, files)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_usual_times_are_read_as_by_their_layouts(spark):
+    texts = ["2024-02-29 23:59:59", "2023-02-29 00:00:00", "2024-01-01T00:10:00", "2024/01/01 00:10:00.0", "2024/01/01 00:10:00",
+             "2024-01-01 24:00:00", "2024-1-1 00:00:00", " 2024-01-01 00:00:00 ", "2024-01-01 00:00:60", "2024-01-01", "0000-01-01 00:00:00",
+             "2024-01-01 00:10:00.0", "2024/01/01T00:10:00.0", "2024-01-01 00:10:00\n", ""]
+    found = spark.createDataFrame([(t,) for t in texts], "t string") \
+        .select("t", parse_line_time(F.col("t")).cast("string").alias("a"), parse_time(F.col("t")).cast("string").alias("b")).collect()
+    assert [r.a for r in found] == [r.b for r in found]
+    assert [r.a is None for r in found] == [False, True, False, False, True, True, True, False, True, True, False, True, True, False, True]

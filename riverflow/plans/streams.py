@@ -43,7 +43,8 @@ def stream_late_lines(spark: SparkSession, folder: str, lag_hours: float = 48) -
     """Per file, the lines that a stream ignores because they arrive more than ``lag_hours`` late."""
     state = scratch_path(spark, "late-lines")
     live.run_late_lines(spark, T.logger_lines(spark, folder), T.logger_files(spark, folder),
-                        T.sensor_setup(spark, folder), T.read_table(spark, folder, "line_arrivals"), state, lag_hours)
+                        T.sensor_setup(spark, folder), T.read_table(spark, folder, "line_arrivals"), state, lag_hours,
+                        max_files_per_trigger=None)
     return live.late_files(spark, state)
 
 

@@ -26,6 +26,7 @@ from riverflow.sources.logger import classify_lines, readings_from_classified
 
 HOURLY_VARIABLES = ["p_wtr_1", "t_air", "batt_v"]
 HOURLY_COLUMNS = ["station_id", "file_id", "time", *HOURLY_VARIABLES, "n"]
+BATCH_BYTES = 1 << 30
 MARK_SCHEMA = "station_id string, newest timestamp_ntz"
 READING_SCHEMA = "station_id string, file_id string, time timestamp_ntz, " + \
     ", ".join(f"{v} double" for v in HOURLY_VARIABLES)
@@ -98,18 +99,23 @@ def hourly_means(readings: DataFrame) -> DataFrame:
         *[F.avg(v).alias(v) for v in HOURLY_VARIABLES], F.count(F.lit(1)).alias("n"))
 
 
-def table_stream(spark: SparkSession, table: DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
-    """The stored table ``table`` as a stream of its Parquet files, those of later arrivals too."""
+def table_stream(spark: SparkSession, table: DataFrame, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The stored table ``table`` as a stream of its Parquet files, those of later arrivals too.
+
+    ``max_files_per_trigger=None`` makes batches of up to ``BATCH_BYTES`` of stored data instead.  A batch costs many
+    seconds however small it is, so a backlog of many files must not take a batch for each.
+    """
     first = table.inputFiles()[0]
     folder, name = first.rsplit("/", 1)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(table.schema).option(*most)
     if not folder.endswith(".parquet"):  # the table is a single file among those of other tables
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
 def run_hourly_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, setup: DataFrame,
-                      state_dir: str, lag_hours: int = 48, max_files_per_trigger: int = 1) -> None:
+                      state_dir: str, lag_hours: int = 48, max_files_per_trigger: int | None = 1) -> None:
     """Run the line stream until the input is drained, appending closed hours per batch."""
     ls = LineStream(spark, files, setup, state_dir, lag_hours)
 
@@ -132,7 +138,7 @@ def closed_and_open_hours(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_status_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, setup: DataFrame,
-                      state_dir: str, max_files_per_trigger: int = 1) -> None:
+                      state_dir: str, max_files_per_trigger: int | None = 1) -> None:
     """Keep a per-station status table: newest battery reading (UTC) and data lines seen."""
     ls = LineStream(spark, files, setup, state_dir)
 

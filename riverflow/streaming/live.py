@@ -60,7 +60,7 @@ def _drain(stream: DataFrame, state_dir: str, on_batch: Callable[[DataFrame, int
 # ---- live discharge --------------------------------------------------------------------------
 
 def run_live_discharge(spark: SparkSession, lines: DataFrame, files: DataFrame, setup: DataFrame, flags: DataFrame,
-                       stations: DataFrame, state_dir: str, max_files_per_trigger: int = 1) -> None:
+                       stations: DataFrame, state_dir: str, max_files_per_trigger: int | None = 1) -> None:
     """Keep level and discharge of every station and hour current while lines arrive.
 
     A new line revises its hour however late it comes.  In a file of which only the first
@@ -157,7 +157,7 @@ def late_line_summary(lagging: DataFrame, lag_hours: float) -> DataFrame:
 
 
 def run_late_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, setup: DataFrame, arrivals: DataFrame,
-                   state_dir: str, lag_hours: float = 48, max_files_per_trigger: int = 1) -> None:
+                   state_dir: str, lag_hours: float = 48, max_files_per_trigger: int | None = 1) -> None:
     """Audit the lines that arrive more than ``lag_hours`` behind their station, as pieces of files come in.
 
     The files are parsed once, into a table by station; each batch of pieces then reads only

@@ -21,7 +21,7 @@ VOLUME = ["station_id", "time", "q_wtr_comb", "q_wtr_mod_all", "q_wtr_ext", "q_w
 
 
 def run_season_volume(spark: SparkSession, lines: DataFrame, inputs: incremental.Inputs, state_dir: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int | None = 1) -> None:
     """Read the stored table ``lines`` as a stream and refresh the volumes under ``state_dir`` after each batch.
 
     The other tables of ``inputs`` are settings; the result depends neither on the order of the

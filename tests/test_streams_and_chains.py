@@ -93,6 +93,19 @@ def test_stream_over_part_files_with_restart_and_late_line(spark, tmp_path):
     assert waiting == 2 * 49, "only readings of open hours are kept"
 
 
+def test_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    parts, schema = stream_tables(spark, folder, 12)
+    for part in parts:
+        append(spark, part, schema, folder)
+    files = T.logger_files(spark, folder)
+    ingest.run_status_stream(spark, T.read_table(spark, folder, "logger_lines"), files, T.sensor_setup(spark, folder), state,
+                             max_files_per_trigger=None)
+    assert [tuple(r) for r in ingest.station_status(spark, state, files).collect()] == \
+        [("s", START + datetime.timedelta(minutes=30 * 23), 12.3, 24)]
+    assert {name for name in os.listdir(f"{state}/checkpoint/commits") if name.isdigit()} == {"0"}
+
+
 def test_stream_before_any_hour_closes(spark, tmp_path):
     folder, state = str(tmp_path / "in"), str(tmp_path / "state")
     parts, schema = stream_tables(spark, folder, 6)

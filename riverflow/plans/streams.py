@@ -18,7 +18,7 @@ def stream_hourly(spark: SparkSession, folder: str, lag_hours: int = 48) -> Data
     once the input has ended)."""
     state = scratch_path(spark, "hourly-stream")
     run_hourly_stream(spark, T.read_table(spark, folder, "logger_lines"), T.logger_files(spark, folder), T.sensor_setup(spark, folder), state,
-                      lag_hours)
+                      lag_hours, max_files_per_trigger=None)
     return closed_and_open_hours(spark, state)
 
 

@@ -51,5 +51,6 @@ def stream_late_lines(spark: SparkSession, folder: str, lag_hours: float = 48) -
 def stream_season_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Modelled and extended discharge and the running season volume, kept current by the line stream."""
     state = scratch_path(spark, "season-volume")
-    season.run_season_volume(spark, T.read_table(spark, folder, "logger_lines"), Inputs.of_folder(spark, folder), state)
+    season.run_season_volume(spark, T.read_table(spark, folder, "logger_lines"), Inputs.of_folder(spark, folder), state,
+                             max_files_per_trigger=None)
     return season.season_volume(spark, state)

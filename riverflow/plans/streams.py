@@ -35,7 +35,7 @@ def stream_live_discharge(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "live-discharge")
     live.run_live_discharge(spark, T.read_table(spark, folder, "logger_lines"), T.logger_files(spark, folder),
                             T.sensor_setup(spark, folder), parse_flags(T.quality_flags(spark, folder)),
-                            T.stations(spark, folder), state)
+                            T.stations(spark, folder), state, max_files_per_trigger=None)
     return live.live_discharge(spark, state)
 
 

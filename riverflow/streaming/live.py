@@ -82,15 +82,17 @@ def run_live_discharge(spark: SparkSession, lines: DataFrame, files: DataFrame,
         return caps.join(newest, "file_id", "left")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch, unlimited)
-        levels = corrected_readings(attach_setup(readings_from_classified(classified), heights))
+        levels = corrected_readings(attach_setup(readings_from_classified(classify_lines(batch, unlimited)), heights))
         hour = floor_minutes(add_hours(F.col("time"), F.col("utc_offset")), 60)
         parsed = levels.select("station_id", "file_id", "line_no", "time", hour.alias("hour"), "setup_id", "period",
                                "utc_offset", F.trunc(hour, "month").alias("month"), *LEVELS)
         _append(parsed, arrived, batch_id, ["month"])
+        known = _until(spark, arrived, ARRIVED_LINE, batch_id)
+        new = known.filter(F.col("batch") == batch_id)
         # Data lines that give no reading still count towards the limit of their file.
-        lines_of_capped = classified.filter(F.col("kind").isin("data", "rejected")).select("station_id", "file_id", "line_no") \
-            .join(caps, "file_id", "left_semi").join(parsed.select("file_id", "line_no", "hour"), ["file_id", "line_no"], "left")
+        lines_of_capped = classify_lines(batch.join(caps, "file_id", "left_semi"), unlimited) \
+            .filter(F.col("kind").isin("data", "rejected")).select("station_id", "file_id", "line_no") \
+            .join(new.select("file_id", "line_no", "hour"), ["file_id", "line_no"], "left")
         block = F.floor(F.col("line_no") / DEFAULT_BLOCK).alias("block")
         _append(lines_of_capped.groupBy("station_id", "file_id", block).agg(
             F.count("line_no").alias("n"), F.collect_list("line_no").alias("line_nos"),
@@ -107,8 +109,6 @@ def run_live_discharge(spark: SparkSession, lines: DataFrame, files: DataFrame,
                     & F.coalesce(F.col("block") <= F.floor(F.col("cut_before") / DEFAULT_BLOCK), F.lit(True))) \
             .select("station_id", F.explode("hours").alias("hour")).withColumn("month", F.trunc("hour", "month"))
 
-        known = _until(spark, arrived, ARRIVED_LINE, batch_id)
-        new = known.filter(F.col("batch") == batch_id)
         touched = new.select(*HOUR_KEYS).unionByName(pushed_out.select(*HOUR_KEYS)).distinct()
         beyond = beyond_limit(F.col("data_cap"), F.col("line_no"), F.col("cut_line"))
         of_hours = known.join(touched, HOUR_KEYS, "left_semi")

@@ -26,7 +26,8 @@ def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: newest battery reading and number of data lines, from the line stream."""
     state = scratch_path(spark, "status-stream")
     files = T.logger_files(spark, folder)
-    run_status_stream(spark, T.read_table(spark, folder, "logger_lines"), files, T.sensor_setup(spark, folder), state)
+    run_status_stream(spark, T.read_table(spark, folder, "logger_lines"), files, T.sensor_setup(spark, folder), state,
+                      max_files_per_trigger=None)
     return station_status(spark, state, files)
 
 

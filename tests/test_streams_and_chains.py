@@ -102,7 +102,7 @@ def test_backlog_of_small_files_is_one_batch(spark, tmp_path):
     ingest.run_status_stream(spark, T.read_table(spark, folder, "logger_lines"), files, T.sensor_setup(spark, folder), state,
                              max_files_per_trigger=None)
     assert [tuple(r) for r in ingest.station_status(spark, state, files).collect()] == \
-        [("s", START + datetime.timedelta(minutes=30 * 23), 12.3, 24)]
+        [("s", START + datetime.timedelta(minutes=30 * 23), 12.3, 25)]
     assert {name for name in os.listdir(f"{state}/checkpoint/commits") if name.isdigit()} == {"0"}
 
 

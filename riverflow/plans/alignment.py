@@ -4,10 +4,10 @@ After a logger is moved or replaced, its levels differ from those of the other f
 files overlap in time, the constants follow from the levels themselves: they are the offsets with the least
 squared difference over all hours and all pairs of series.  A series is one file under one setup period.
 
-Hours in which the same series have values are added up first: their number and the sum of each level hold
-all that the offsets depend on.  So no pairs of readings are formed, and the equations of a station are
-solved from a few rows per series.  They take one task and a square matrix of the series that hang together,
-hundreds for a station read for decades.
+The offsets depend only on the number of hours that each two series share, and on how far each series lies from
+the others in sum.  Both are added up per stretch of ``BLOCK_DAYS`` days, as one matrix product, so no pairs of readings are
+formed, and the equations of a station are solved from one row per series and stretch.  They take one task and a
+square matrix of the series that hang together, hundreds for a station read for decades.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from riverflow.sources import tables as T
 LEVELS = [f"h_wtr_{n}" for n in SENSORS]
 OFFSETS = ("station_id string, file_id string, setup_id bigint, sensor int, anchor_id bigint, shared_hours bigint, "
            "level_offset double")
+SHARED = "station_id string, sensor int, setup_id bigint, others array<bigint>, hours array<int>, shared bigint, gap double"
+BLOCK_DAYS = 90
 ORDER = ["priority", "since", "setup_id"]
 
 
@@ -38,11 +40,25 @@ def series_levels(lines: DataFrame, files: DataFrame, setup: DataFrame) -> DataF
         .select("station_id", "x.sensor", "setup_id", "time", "x.level").filter("level IS NOT NULL")
 
 
+def shared_hours(levels: pd.DataFrame) -> pd.DataFrame:
+    """Per series of one station, sensor and stretch of time: the series with values in the same hours, itself included,
+    and the number of these hours; the hours shared with any other; and the sum of the others' levels less its own."""
+    ids, at = np.unique(levels["setup_id"], return_inverse=True)
+    times, hour = np.unique(levels["time"], return_inverse=True)
+    level, present = levels["level"].to_numpy(), np.zeros((len(times), len(ids)))
+    present[hour, at] = 1
+    together, count = present.T @ present, np.bincount(hour)[hour]
+    gap = np.bincount(hour, level)[hour] - count * level
+    return pd.DataFrame({
+        "station_id": levels["station_id"].iloc[0], "sensor": levels["sensor"].iloc[0], "setup_id": ids,
+        "others": [ids[row > 0] for row in together], "hours": [row[row > 0].astype("int32") for row in together],
+        "shared": np.bincount(at, count > 1).astype(int), "gap": np.bincount(at, gap)})
+
+
 def shared_levels(levels: DataFrame) -> DataFrame:
-    """Per set of series that have values in the same hours: these hours, and the sum of each series' levels in them."""
-    hours = levels.groupBy("station_id", "sensor", "time").agg(F.sort_array(F.collect_list(F.struct("setup_id", "level"))).alias("each"))
-    return hours.select("station_id", "sensor", F.col("each.setup_id").alias("together"), F.explode("each").alias("x")) \
-        .groupBy("station_id", "sensor", "together", "x.setup_id").agg(F.count("*").alias("hours"), F.sum("x.level").alias("total"))
+    """:func:`shared_hours` of every station, sensor and stretch: one row per series and stretch, however many hours it shares."""
+    stretch = F.floor(F.unix_seconds(F.col("time").cast("timestamp")) / (BLOCK_DAYS * 86400))
+    return levels.groupBy("station_id", "sensor", stretch.alias("stretch")).applyInPandas(shared_hours, SHARED)
 
 
 def linked(sets: Iterable[Iterable[Hashable]]) -> list[set]:
@@ -55,25 +71,22 @@ def linked(sets: Iterable[Iterable[Hashable]]) -> list[set]:
 
 
 def station_offsets(shared: pd.DataFrame) -> pd.DataFrame:
-    """Offsets of all series of one station and sensor from its :func:`shared_levels` and the columns of ``ORDER``."""
+    """Offsets of all series of one station and sensor from its :func:`shared_hours` and the columns of ``ORDER``."""
     series = shared.sort_values(ORDER, na_position="first").drop_duplicates("setup_id").set_index("setup_id")
-    shared = shared.assign(together=shared["together"].map(tuple))
-    sets = [(list(rows["setup_id"]), int(rows["hours"].iloc[0]), rows["total"].to_numpy()) for _, rows in shared.groupby("together")]
+    totals = shared.groupby("setup_id")[["shared", "gap"]].sum()
     found = []
-    for group in linked(members for members, _, _ in sets):
+    for group in linked(shared["others"]):
         ids = [i for i in series.index if i in group]
-        place = {setup_id: n for n, setup_id in enumerate(ids)}
-        weights, gaps, hours = np.zeros((len(ids), len(ids))), np.zeros(len(ids)), np.zeros(len(ids), int)
-        for members, count, totals in sets:
-            if len(members) > 1 and members[0] in group:
-                at = [place[i] for i in members]
-                weights[np.ix_(at, at)] -= count
-                weights[at, at] += count * len(at)
-                gaps[at] += totals.sum() - len(at) * totals
-                hours[at] += count
+        place = pd.Series(range(len(ids)), ids)
+        weights = np.zeros((len(ids), len(ids)))
+        rows = shared[shared["setup_id"].isin(group)]
+        for setup_id, others, hours in zip(rows["setup_id"], rows["others"], rows["hours"]):
+            weights[place[setup_id], place[others]] -= hours
+        weights -= np.diag(weights.sum(axis=1))
         # The first series is the anchor: its offset is 0 and its equation follows from the others.
-        offsets = [0.0, *np.linalg.solve(weights[1:, 1:], gaps[1:])]
-        found.append(pd.DataFrame({"setup_id": ids, "anchor_id": ids[0], "shared_hours": hours, "level_offset": offsets}))
+        offsets = [0.0, *np.linalg.solve(weights[1:, 1:], totals["gap"][ids[1:]])]
+        found.append(pd.DataFrame({"setup_id": ids, "anchor_id": ids[0], "shared_hours": totals["shared"][ids].to_numpy(),
+                                   "level_offset": offsets}))
     both = pd.concat(found).join(series[["station_id", "file_id", "sensor"]], "setup_id")
     return both[["station_id", "file_id", "setup_id", "sensor", "anchor_id", "shared_hours", "level_offset"]]
 

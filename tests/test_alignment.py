@@ -56,6 +56,17 @@ def test_offsets_equal_least_squares_over_all_pairs(spark):
     assert all((r["station_id"], r["file_id"]) == ("s", f"f{r['setup_id']}") for r in found)
 
 
+def test_hours_of_many_overlapping_series_are_summed_before_a_station_is_solved(spark):
+    # Made-up series over half a year; other series miss in every hour.
+    levels = [("s", 1, i, START + datetime.timedelta(hours=h), float(i)) for h in range(0, 4400, 11) for i in range(9) if h % (i + 2)]
+    shared = alignment.shared_levels(spark.createDataFrame(levels, LEVELS))
+    assert shared.count() <= 9 * (2 + 4400 // (24 * alignment.BLOCK_DAYS))
+    files = spark.createDataFrame([file_row(f"f{i}", ["p_wtr_1"], i) for i in range(9)], FILES)
+    setup = spark.createDataFrame([setup_row(i, f"f{i}") for i in range(9)], SETUP)
+    found = alignment.level_offsets(spark.createDataFrame(levels, LEVELS), files, setup).collect()
+    assert {r["setup_id"]: r["level_offset"] for r in found} == {i: pytest.approx(-i) for i in range(9)}
+
+
 def test_moved_sensor_is_found_from_raw_lines(spark, tmp_path):
     folder = str(tmp_path)
     # Made-up pressures: the second file reads 98.2 hPa more, which is one metre of water.

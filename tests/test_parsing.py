@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import parse_line_time, parse_time
+from riverflow.plans.readings import readings_full_set
 from riverflow.schema import READING_VARIABLES
 from riverflow.sources.logger import classify_lines, data_line_cutoffs, ingest_readings, line_outcome_counts, read_plan
 
@@ -224,3 +225,23 @@ def test_usual_times_are_read_as_by_their_layouts(spark):
         .select("t", parse_line_time(F.col("t")).cast("string").alias("a"), parse_time(F.col("t")).cast("string").alias("b")).collect()
     assert [r.a for r in found] == [r.b for r in found]
     assert [r.a is None for r in found] == [False, True, False, False, True, True, True, False, True, True, False, True, True, False, True]
+
+
+@pytest.mark.parametrize("job", [readings_full_set])
+def test_lines_are_read_in_compiled_code_and_where_they_lie(spark, sf001, job):
+    """Settings go to the lines, not the lines of a file to one task, and no step is too long or unfit to be compiled."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rows = job(spark, sf001)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    steps = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert steps and all("*(" in line.split("Generate")[0] for line in steps)
+    assert "SortMergeJoin" not in plan
+    assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000

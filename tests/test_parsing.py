@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.timefmt import parse_line_time, parse_time
 from riverflow.plans.readings import readings_full_set
+from riverflow.plans.tx import tx_level1_table
 from riverflow.schema import READING_VARIABLES
 from riverflow.sources.logger import classify_lines, data_line_cutoffs, ingest_readings, line_outcome_counts, read_plan
 
@@ -227,7 +228,7 @@ def test_usual_times_are_read_as_by_their_layouts(spark):
     assert [r.a is None for r in found] == [False, True, False, False, True, True, True, False, True, True, False, True, True, False, True]
 
 
-@pytest.mark.parametrize("job", [readings_full_set])
+@pytest.mark.parametrize("job", [readings_full_set, tx_level1_table])
 def test_lines_are_read_in_compiled_code_and_where_they_lie(spark, sf001, job):
     """Settings go to the lines, not the lines of a file to one task, and no step is too long or unfit to be compiled."""
     conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

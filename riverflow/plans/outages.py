@@ -38,5 +38,5 @@ def level_gaps(spark: SparkSession, folder: str, min_hours: int = 24) -> DataFra
     ``hours_silent`` tells a silent station from a failing sensor.  Readings are counted
     while the level series is built, so the raw lines are parsed once.
     """
-    level3 = tx.level3_full(spark, folder, count_as="n_readings")
+    level3 = tx.level3_full(spark, folder, count_as="n_readings", variables=tx.DISCHARGE_INPUTS)
     return runs_without(level3, "h_wtr_comb", "n_readings", min_hours)

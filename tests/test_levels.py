@@ -1,9 +1,13 @@
 """Levels 1 to 3 against the same rules applied with pandas to the parsed readings."""
 
+import re
+
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
-from riverflow.plans import readings, tx
+from riverflow.plans import levels, outages, products_out, proposals, readings, records, tx
 from riverflow.sources import tables as T
 
 SENSORS = (1, 2, 3)
@@ -100,3 +104,19 @@ def test_levels_equal_a_pandas_pass(spark, sf01):
     expected, found = (d.set_index(["station_id", "time"]).sort_index().reindex(columns=columns).astype(float)
                        for d in (expected, found))
     pd.testing.assert_frame_equal(found, expected, rtol=1e-6, atol=1e-7)
+
+
+@pytest.mark.parametrize("job, parsed", [
+    (outages.level_gaps, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
+])
+def test_lines_are_parsed_for_the_variables_in_use(spark, sf001, job, parsed):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(set(re.findall(r"_o_(\w+)#", plan))) == parsed.split()
+
+
+def test_level1_has_the_same_rows_for_some_variables(spark, sf001):
+    some = ["h_wtr_2", "p_air_baro_cor", "t_air"]
+    found, full = tx.tx_level1_table(spark, sf001, variables=some), tx.tx_level1_table(spark, sf001)
+    assert found.columns == ["station_id", "time", *some]
+    rounded = lambda df: df.select("station_id", "time", *[F.round(v, 9).alias(v) for v in some])
+    assert rounded(found).exceptAll(rounded(full)).isEmpty() and rounded(full).exceptAll(rounded(found)).isEmpty()

@@ -34,7 +34,7 @@ ORDER = ["priority", "since", "setup_id"]
 
 def series_levels(lines: DataFrame, files: DataFrame, setup: DataFrame) -> DataFrame:
     """``(station_id, sensor, setup_id, time, level)``: hourly mean levels of each series, before files are combined."""
-    rows = segment_rows(tx.readings_with_setup(lines, files, setup), files, [60], LEVELS, keep_empty=False)
+    rows = segment_rows(tx.readings_with_setup(lines, files, setup, LEVELS), files, [60], LEVELS, keep_empty=False)
     each = F.array(*[F.struct(F.lit(n).alias("sensor"), F.col(f"h_wtr_{n}").alias("level")) for n in SENSORS])
     return rows.select("station_id", "setup_id", "time", F.explode(each).alias("x")) \
         .select("station_id", "x.sensor", "setup_id", "time", "x.level").filter("level IS NOT NULL")

@@ -110,6 +110,7 @@ def test_levels_equal_a_pandas_pass(spark, sf01):
     (records.flood_events, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (proposals.proposed_flags, "p_wtr_1 p_wtr_2 p_wtr_3"),
     (outages.level_gaps, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
+    (levels.season_totals, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.level_quantiles, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
 ])
 def test_lines_are_parsed_for_the_variables_in_use(spark, sf001, job, parsed):

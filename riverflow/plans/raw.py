@@ -24,13 +24,15 @@ from riverflow.sources.met import met_series
 RAW_FORMATS = ("csv", "mon")
 RAW_COLUMNS = ["station_id", "time", "h_wtr_comb", "t_air_comb", "t_air_pos", "q_wtr_comb", "q_wtr_ext",
                "q_wtr_ext_cum"]
+MEASURED = ["p_wtr_1", "p_wtr_2", "p_wtr_3", "t_wtr_1", "t_wtr_2", "t_air", "t_air_baro", "p_air_baro", "precip_cum", "batt_v"]
 
 
-def raw_level1(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
+def raw_level1(spark: SparkSession, folder: str, step: int = 60, variables: list[str] = MEASURED) -> DataFrame:
     """Hourly raw level 1: offset pressures, logged levels and sensor heights combined by priority,
-    then barometer-compensated level per sensor."""
+    then barometer-compensated level per sensor.  ``variables`` are the measured ones to keep besides."""
     files = T.logger_files(spark, folder).filter(F.lower("file_format").isin(*RAW_FORMATS))
-    r = attach_setup(ingest_readings(T.logger_lines(spark, folder), files),
+    parsed = sorted({*variables, "p_air_baro", *[f"p_wtr_{n}" for n in S.SENSORS]})
+    r = attach_setup(ingest_readings(T.logger_lines(spark, folder), files, parsed),
                      sensor_heights(T.sensor_setup(spark, folder)))
     c = F.col
     per_reading = {"p_air_baro_cor": hydro.offset_pressure(c("p_air_baro"), c("p_offset_a"))}
@@ -43,8 +45,7 @@ def raw_level1(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
         per_reading[f"h_log_{n}"] = (F.when(mode == S.MODE_CENTIMETER, hydro.centimetre_to_metre(c(f"p_wtr_{n}")))
                                       .when(mode == S.MODE_METER, c(f"p_wtr_{n}")))
     r = r.withColumns(per_reading)
-    variables = (["p_wtr_1", "p_wtr_2", "p_wtr_3", "t_wtr_1", "t_wtr_2", "t_air", "t_air_baro", "p_air_baro",
-                  "p_air_baro_cor", "precip_cum", "batt_v"]
+    variables = ([*variables, "p_air_baro_cor"]
                  + [f"p_wtr_{n}_cor" for n in S.SENSORS] + [f"h_log_{n}" for n in S.SENSORS]
                  + [f"h_dvr_{n}" for n in S.SENSORS])
     l1 = segment_levels(r, files, [step], variables, corrected=False).drop("resolution")
@@ -55,10 +56,10 @@ def raw_level1(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
     return l1.withColumns(levels)
 
 
-def raw_level3_full(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
+def raw_level3_full(spark: SparkSession, folder: str, step: int = 60, variables: list[str] = MEASURED) -> DataFrame:
     keys = ["station_id"]
     c = F.col
-    l1 = raw_level1(spark, folder, step)
+    l1 = raw_level1(spark, folder, step, variables)
     l1 = mask_intervals(l1, parse_flags(T.quality_flags(spark, folder)),
                         [v for v in l1.columns if v not in ("station_id", "time")])
     st = T.stations(spark, folder).select("station_id", "temp_model", "met_site_id")
@@ -84,7 +85,7 @@ def raw_level3_full(spark: SparkSession, folder: str, step: int = 60) -> DataFra
 def raw_level3(spark: SparkSession, folder: str, step: int = 60) -> DataFrame:
     """Raw-chain level 3 per station and hour: combined level, air temperature, discharge and
     seasonal volume."""
-    return raw_level3_full(spark, folder, step).select(*RAW_COLUMNS)
+    return raw_level3_full(spark, folder, step, ["t_air_baro"]).select(*RAW_COLUMNS)
 
 
 def write_raw_level3(spark: SparkSession, folder: str, out_dir: str, step: int = 60) -> str:

@@ -45,7 +45,7 @@ def final_discharge(spark: SparkSession, folder: str) -> DataFrame:
     """Final discharge record of every station: downloads, then transmissions, then the temperature model."""
     files, stations = T.logger_files(spark, folder), T.stations(spark, folder)
     sent = files.filter(F.lower("file_format") == "tx")
-    l1 = tx.level1(T.logger_lines(spark, folder), sent, T.sensor_setup(spark, folder))
+    l1 = tx.level1(T.logger_lines(spark, folder), sent, T.sensor_setup(spark, folder), variables=tx.DISCHARGE_INPUTS)
     l3 = tx.level3_from_level2(tx.level2_from_level1(l1, parse_flags(T.quality_flags(spark, folder)), stations), sent)
     return final_series(raw.raw_level3(spark, folder), l3, stations)
 
@@ -123,5 +123,5 @@ def held_out_seasons(rows: DataFrame) -> DataFrame:
 
 def temperature_model_validation(spark: SparkSession, folder: str) -> DataFrame:
     """How well the temperature model predicts the discharge of seasons that it was not fitted on."""
-    l3 = tx.level3_full(spark, folder).filter("temp_model AND q_wtr_comb IS NOT NULL AND t_air_pos > 0")
+    l3 = tx.level3_full(spark, folder, variables=tx.DISCHARGE_INPUTS).filter("temp_model AND q_wtr_comb IS NOT NULL AND t_air_pos > 0")
     return held_out_seasons(l3.select(*KEYS, "time", F.col("q_wtr_comb").alias("q"), F.col("t_air_pos").alias("t")))

@@ -25,7 +25,7 @@ def realtime_revision(spark: SparkSession, folder: str, delay_hours: int = 48) -
     time only if it was received in time, and both sets go through the same chain.
     """
     files = T.logger_files(spark, folder)
-    rs = corrected_readings(tx.readings_with_setup(T.logger_lines(spark, folder), files, T.sensor_setup(spark, folder)))
+    rs = corrected_readings(tx.readings_with_setup(T.logger_lines(spark, folder), files, T.sensor_setup(spark, folder), LEVELS))
     rs = with_arrival(rs, T.read_table(spark, folder, "line_arrivals"))
     hour = floor_minutes(add_hours(F.col("time"), F.col("utc_offset")), 60)
     in_time = F.col("received_at") <= add_hours(hour, F.lit(1 + delay_hours))

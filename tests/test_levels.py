@@ -108,6 +108,7 @@ def test_levels_equal_a_pandas_pass(spark, sf01):
 
 @pytest.mark.parametrize("job, parsed", [
     (records.flood_events, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
+    (records.final_discharge, "p_air_baro p_wtr_1 p_wtr_2 p_wtr_3 t_air t_air_baro"),
     (proposals.proposed_flags, "p_wtr_1 p_wtr_2 p_wtr_3"),
     (outages.level_gaps, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.season_totals, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),

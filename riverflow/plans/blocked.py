@@ -99,7 +99,7 @@ def plain_steps(df: DataFrame, keys: list[str], n: int = S.ROLLING_ROWS, thresho
 def long_series_steps(spark: SparkSession, folder: str, station_id: str = "gauge_main",
                       step: int = 10, rows: int = 4096) -> DataFrame:
     """Blockwise window steps on the busiest station's 10-minute level 1."""
-    l1 = tx.tx_level1_table(spark, folder, step).filter(F.col("station_id") == station_id)
+    l1 = tx.tx_level1_table(spark, folder, step, ["t_air", "precip_cum", "p_wtr_1"]).filter(F.col("station_id") == station_id)
     return blocked_steps(l1.select("station_id", "time", "t_air", "precip_cum", "p_wtr_1"), ["station_id"], rows)
 
 
@@ -112,9 +112,10 @@ def level2_in_blocks(l1: DataFrame, flags: DataFrame, stations: DataFrame, rows:
     c, within = F.col, [*KEYS, "_rb"]
     d = tx.station_values(l1, flags, stations).withColumn("_us", F.unix_micros(c("time").cast("timestamp")))
     d = interpolated(row_blocks(d, KEYS, "_us", rows, time_block_days * DAY_US), KEYS, "t_air_comb", "t_air_interp")
-    d = with_halo(d, rows, S.ROLLING_ROWS - 1).withColumns({
-        "t_air_smooth": rolling_mean_full(c("t_air_interp"), within, time_col="_rn"),
-        "rain_amount": rain_per_step(c("precip_cum"), c("t_air"), within, time_col="_rn")})
+    d = with_halo(d, rows, S.ROLLING_ROWS - 1)
+    d = d.withColumn("t_air_smooth", rolling_mean_full(c("t_air_interp"), within, time_col="_rn"))
+    if "precip_cum" in l1.columns:
+        d = d.withColumn("rain_amount", rain_per_step(c("precip_cum"), c("t_air"), within, time_col="_rn"))
     return d.filter(~c("_halo")).withColumn("t_air_pos", hydro.positive_part(c("t_air_smooth"))).drop("_us", "_rb", "_halo")
 
 
@@ -137,6 +138,6 @@ def level3_in_blocks(l1: DataFrame, flags: DataFrame, stations: DataFrame, files
 
 def long_series_level3(spark: SparkSession, folder: str, step: int = 60, rows: int = 4096) -> DataFrame:
     """Level 3 of every station where no task holds a station's whole series; equals :func:`tx.tx_level3_table`."""
-    l1 = kept(tx.tx_level1_table(spark, folder, step), "level1-blocks")
+    l1 = kept(tx.tx_level1_table(spark, folder, step, tx.DISCHARGE_INPUTS), "level1-blocks")
     return level3_in_blocks(l1, parse_flags(T.quality_flags(spark, folder)), T.stations(spark, folder),
                             T.logger_files(spark, folder), rows).select(*tx.LEVEL3_COLUMNS)

@@ -114,6 +114,7 @@ def test_levels_equal_a_pandas_pass(spark, sf01):
     (levels.season_totals, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.level_quantiles, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.sensor_correction_fit, "p_wtr_1 p_wtr_2 p_wtr_3"),
+    (levels.rolling_air, "t_air"),
 ])
 def test_lines_are_parsed_for_the_variables_in_use(spark, sf001, job, parsed):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()

@@ -111,12 +111,13 @@ ALL_STEPS = [10, 60, 1440]
 ALL_STEPS_COLUMNS = ["station_id", "resolution", "time", "h_wtr_comb", "q_wtr_comb", "q_wtr_ext", "q_wtr_ext_cum"]
 
 
-def level3_all_steps_full(spark: SparkSession, folder: str, steps: list[int] | None = None) -> DataFrame:
+def level3_all_steps_full(spark: SparkSession, folder: str, steps: list[int] | None = None,
+                          variables: list[str] = tx.LEVEL1_VARIABLES) -> DataFrame:
     """Levels 1-3 at every step from one parse of the raw lines; windows keep the 240-row
     length and the seasonal sums the 3600 s factor at every step."""
     steps = steps or ALL_STEPS
     lines, files = T.logger_lines(spark, folder), T.logger_files(spark, folder)
-    l1 = tx.level1_steps(lines, files, T.sensor_setup(spark, folder), steps)
+    l1 = tx.level1_steps(lines, files, T.sensor_setup(spark, folder), steps, variables)
     keys = ["station_id", "resolution"]
     l2 = tx.level2_from_level1(l1, parse_flags(T.quality_flags(spark, folder)), T.stations(spark, folder), keys)
     return tx.level3_from_level2(l2, files, keys=keys)
@@ -124,7 +125,7 @@ def level3_all_steps_full(spark: SparkSession, folder: str, steps: list[int] | N
 
 def level3_all_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Level 3 at 10-minute, hourly and daily steps, one row per station, resolution and time."""
-    return level3_all_steps_full(spark, folder).select(*ALL_STEPS_COLUMNS)
+    return level3_all_steps_full(spark, folder, variables=tx.DISCHARGE_INPUTS).select(*ALL_STEPS_COLUMNS)
 
 
 def write_all_steps(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:

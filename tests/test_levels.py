@@ -111,6 +111,7 @@ def test_levels_equal_a_pandas_pass(spark, sf01):
     (records.final_discharge, "p_air_baro p_wtr_1 p_wtr_2 p_wtr_3 t_air t_air_baro"),
     (proposals.proposed_flags, "p_wtr_1 p_wtr_2 p_wtr_3"),
     (outages.level_gaps, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
+    (products_out.level3_all_steps, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.season_totals, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.level_quantiles, "p_wtr_1 p_wtr_2 p_wtr_3 t_air"),
     (levels.sensor_correction_fit, "p_wtr_1 p_wtr_2 p_wtr_3"),
